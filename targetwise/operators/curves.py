@@ -43,7 +43,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols):
 
 
 def cumulative_counts(hist: DataFrame, group_cols, num_buckets: int | None = None) -> DataFrame:
-    """Add ``cum_p``, ``cum_n`` (counts at scores >= this one) and totals ``P``, ``N``.
+    """Add ``cum_p``, ``cum_n`` (counts at scores >= this one) and group totals ``total_p``, ``total_n``.
 
     ``hist`` must hold one row per group and distinct score, as
     ``score_histogram`` returns.
@@ -64,8 +64,8 @@ def cumulative_counts(hist: DataFrame, group_cols, num_buckets: int | None = Non
         *g, "_bucket",
         F.coalesce(F.sum("bp").over(before), F.lit(0)).alias("off_p"),
         F.coalesce(F.sum("bn").over(before), F.lit(0)).alias("off_n"),
-        F.sum("bp").over(whole).alias("P"),
-        F.sum("bn").over(whole).alias("N"),
+        F.sum("bp").over(whole).alias("total_p"),
+        F.sum("bn").over(whole).alias("total_n"),
     )
     inside = Window.partitionBy(*g, "_bucket").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
     running = bucketed.select(*g, "_bucket", "score", "p", "n",
@@ -75,7 +75,7 @@ def cumulative_counts(hist: DataFrame, group_cols, num_buckets: int | None = Non
         *[running[c] for c in g], running["score"], running["p"], running["n"],
         (offsets["off_p"] + running["wp"]).alias("cum_p"),
         (offsets["off_n"] + running["wn"]).alias("cum_n"),
-        offsets["P"], offsets["N"],
+        offsets["total_p"], offsets["total_n"],
     )
 
 
@@ -124,8 +124,8 @@ def threshold_curve(rows: DataFrame, group_cols, score: str = "score", label: st
     return cum.select(
         *group_cols, F.col("score").alias("threshold"),
         F.col("cum_p").cast("bigint").alias("tp"), F.col("cum_n").cast("bigint").alias("fp"),
-        F.when(F.col("P") > 0, F.col("cum_p") / F.col("P").cast("double")).alias("tpr"),
-        F.when(F.col("N") > 0, F.col("cum_n") / F.col("N").cast("double")).alias("fpr"),
+        F.when(F.col("total_p") > 0, F.col("cum_p") / F.col("total_p").cast("double")).alias("tpr"),
+        F.when(F.col("total_n") > 0, F.col("cum_n") / F.col("total_n").cast("double")).alias("fpr"),
         (F.col("cum_p") / (F.col("cum_p") + F.col("cum_n")).cast("double")).alias("precision"),
     )
 
@@ -149,5 +149,27 @@ def binned_auc(rows: DataFrame, group_cols, score: str = "score", label: str = "
     order = Window.partitionBy(*group_cols).orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*group_cols)
     cum = hist.select("*", F.sum("p").over(order).alias("cum_p"), F.sum("n").over(order).alias("cum_n"),
-                      F.sum("p").over(whole).alias("P"), F.sum("n").over(whole).alias("N"))
+                      F.sum("p").over(whole).alias("total_p"), F.sum("n").over(whole).alias("total_n"))
     return areas_from_cumulative(cum, group_cols)
+
+
+def feature_score_histogram(rows: DataFrame, categories, features) -> DataFrame:
+    """Histogram of each numeric feature used as a score, per category.
+
+    Columns: category, feature, score, p, n. Rows are unpivoted by feature
+    only; every category's counts are taken in the same aggregation over the
+    wide label columns, and categories are unpivoted after the reduction.
+    Rows with a NULL feature, or a label other than 0 or 1, do not count.
+    """
+    cats = list(categories)
+    per_feature = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("score"))
+                                     for f in features]))
+    long = rows.select(*[F.col(f"label_{c}") for c in cats], per_feature).where(F.col("score").isNotNull())
+    aggs = []
+    for c in cats:
+        lc = F.col(f"label_{c}")
+        aggs += [F.count(F.when(lc == 1, 1)).alias(f"{c}__p"), F.count(F.when(lc == 0, 1)).alias(f"{c}__n")]
+    wide = long.groupBy("feature", "score").agg(*aggs)
+    structs = [F.struct(F.lit(c).alias("category"), F.col(f"{c}__p").alias("p"), F.col(f"{c}__n").alias("n")) for c in cats]
+    out = wide.select("feature", "score", F.inline(F.array(*structs)))
+    return out.where((F.col("p") > 0) | (F.col("n") > 0)).select("category", "feature", "score", "p", "n")
