@@ -54,10 +54,12 @@ def _covering_anchors(anchors, n_days: int) -> Column:
 
 
 def anchored_examples(snapshots: DataFrame, anchors, n_days: int = WINDOW_DAYS, categories=None, regions=None,
-                      features=PROFILE_FEATURES) -> DataFrame:
+                      features=PROFILE_FEATURES, by=()) -> DataFrame:
     """Deduplicated examples per anchor day and category.
 
-    Columns: anchor_day, category, user_id, label, age_range, gender, day, n_rows.
+    Columns: anchor_day, ``by`` columns, category, user_id, label, age_range,
+    gender, day, n_rows. ``by`` (for example ``("region",)``) builds separate
+    windows per value, each as if only its own rows existed.
     """
     anchors = sorted({as_date(a) for a in anchors})
     cats = resolve_categories(snapshots, categories)
@@ -67,16 +69,16 @@ def anchored_examples(snapshots: DataFrame, anchors, n_days: int = WINDOW_DAYS,
         pred = pred & F.col("snapshot_date").isin(*[F.lit(d) for d in days])
     rp = region_predicate(regions)
     rows = snapshots.where(pred if rp is None else pred & rp)
-    ex = example_rows(rows, cats, features)
+    ex = example_rows(rows, cats, features, extra=list(by))
     if len(anchors) == 1:
         ex = ex.withColumn("anchor_day", F.lit(anchors[0]))
     else:
         ex = ex.withColumn("anchor_day", F.explode(_covering_anchors(anchors, n_days)))
-    key = ["anchor_day", "category", "user_id", "label", *features]
+    key = ["anchor_day", *by, "category", "user_id", "label", *features]
     return ex.groupBy(*key).agg(F.max("snapshot_date").alias("day"), F.count(F.lit(1)).alias("n_rows"))
 
 
-def window_balance(examples: DataFrame) -> DataFrame:
+def window_balance(examples: DataFrame, by=()) -> DataFrame:
     """Examples, positives, negatives and P/N per anchor and category.
 
     The counts reference ``day`` (never NULL on an example), so this branch
@@ -84,7 +86,7 @@ def window_balance(examples: DataFrame) -> DataFrame:
     shuffle of the window for both instead of scanning it twice.
     """
     has_day = F.col("day").isNotNull()
-    return examples.groupBy("anchor_day", "category").agg(
+    return examples.groupBy("anchor_day", *by, "category").agg(
         F.count(F.when(has_day, 1)).cast("bigint").alias("n_examples"),
         F.count(F.when(has_day & (F.col("label") == 1), 1)).cast("bigint").alias("n_positive"),
         F.count(F.when(has_day & (F.col("label") == 0), 1)).cast("bigint").alias("n_negative"),
@@ -93,7 +95,7 @@ def window_balance(examples: DataFrame) -> DataFrame:
 
 def pooled_sets_from_examples(examples: DataFrame, categories, np_ratio: float = NP_RATIO, seed: int = SEED,
                               test_share: float = TEST_SHARE, validation_share: float = VALIDATION_SHARE,
-                              user_disjoint: bool = False, fraction: DataFrame | None = None) -> TrainingSets:
+                              user_disjoint: bool = False, fraction: DataFrame | None = None, by=()) -> TrainingSets:
     """Assign splits to anchored examples.
 
     ``fraction`` optionally supplies the negative sampling fraction per
@@ -101,27 +103,35 @@ def pooled_sets_from_examples(examples: DataFrame, categories, np_ratio: float =
     themselves (1 when N = 0). Its size is bounded by anchors times categories,
     so it is broadcast.
     """
-    balance = window_balance(examples)
+    keys = ["anchor_day", *by, "category"]
+    balance = window_balance(examples, by)
     if fraction is None:
         balance = balance.withColumn("fraction", window_fraction("n_positive", "n_negative", np_ratio))
-        frac = balance.select("anchor_day", "category", "fraction")
+        frac = balance.select(*keys, "fraction")
     else:
-        frac = fraction.select("anchor_day", "category", "fraction")
-        balance = balance.join(F.broadcast(frac), ["anchor_day", "category"], "left")
-    joined = examples.join(F.broadcast(frac), ["anchor_day", "category"], "inner")
+        frac = fraction.select(*keys, "fraction")
+        balance = balance.join(F.broadcast(frac), keys, "left")
+    # One row per anchor and category: bounded by the request, so broadcast.
+    # Per-region fractions grow with the regions, so adaptive execution decides.
+    joined = examples.join(F.broadcast(frac) if not by else frac, keys, "inner")
     user_key = ["anchor_day", "category", "user_id"] if user_disjoint else None
     split = split_column("label", "fraction", EXAMPLE_KEY, seed, test_share, validation_share, user_key)
     sets = joined.withColumn("split", split).where(F.col("split").isNotNull())
-    return TrainingSets(sets.select("anchor_day", *SET_COLUMNS), balance)
+    return TrainingSets(sets.select("anchor_day", *by, *SET_COLUMNS), balance)
 
 
 def pooled_training_sets(snapshots: DataFrame, anchor, n_days: int = WINDOW_DAYS, categories=None,
                          np_ratio: float = NP_RATIO, seed: int = SEED, regions=None, user_disjoint: bool = False,
-                         test_share: float = TEST_SHARE, validation_share: float = VALIDATION_SHARE) -> TrainingSets:
-    """Pooled-window sets for one anchor; see the module docstring."""
+                         test_share: float = TEST_SHARE, validation_share: float = VALIDATION_SHARE,
+                         by=()) -> TrainingSets:
+    """Pooled-window sets for one anchor; see the module docstring.
+
+    With ``by=("region",)`` each region gets the sets it would get alone:
+    its own class balance, and the same draws as a run over its rows only.
+    """
     cats = resolve_categories(snapshots, categories)
-    ex = anchored_examples(snapshots, [anchor], n_days, cats, regions)
-    return pooled_sets_from_examples(ex, cats, np_ratio, seed, test_share, validation_share, user_disjoint)
+    ex = anchored_examples(snapshots, [anchor], n_days, cats, regions, by=by)
+    return pooled_sets_from_examples(ex, cats, np_ratio, seed, test_share, validation_share, user_disjoint, by=by)
 
 
 def multi_anchor_sets(snapshots: DataFrame, anchors, n_days: int = WINDOW_DAYS, categories=None,
