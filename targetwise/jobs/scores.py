@@ -10,6 +10,7 @@ from targetwise.operators import curves
 from targetwise.session import fresh_output_path
 from targetwise.sources.scans import rolling_window_scan
 from targetwise.sources.tables import read_table, resolve_categories, snapshots
+from targetwise.sources.sinks import write_partitioned
 
 RUN_SPLIT = ["run_id", "split"]
 SIGNAL_FEATURES = ("sessions_7d", "orders_90d", "spend_30d", "tenure_days")
@@ -37,8 +38,7 @@ def run_metrics_summary(spark: SparkSession, data_dir: str, output: str | None =
     """
     summary = run_split_metrics(_scored(spark, data_dir))
     out = output or fresh_output_path(spark, "run_metrics_summary")
-    (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("category", "anchor_day").parquet(out))
+    write_partitioned(summary, out, ["category", "anchor_day"])
     schema = ("run_id string, split string, n_positive bigint, n_negative bigint, roc_auc double, pr_auc double, "
               "category string, anchor_day date")
     return spark.read.schema(schema).parquet(out).select(

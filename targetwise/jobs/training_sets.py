@@ -14,6 +14,7 @@ from targetwise.plans import training_sets as ts
 from targetwise.session import fresh_output_path
 from targetwise.sources.scans import as_date, rolling_window_scan
 from targetwise.sources.tables import resolve_categories, snapshots
+from targetwise.sources.sinks import write_partitioned
 
 KEY = ["category", "user_id", "label", "age_range", "gender"]
 
@@ -123,7 +124,7 @@ def pooled_training_sets(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY,
     ts.log_window_gaps(snaps, anchor, n_days)
     sets = ts.pooled_training_sets(snaps, anchor, n_days, cats, np_ratio, seed, regions).sets.drop("anchor_day")
     out = output or fresh_output_path(spark, "pooled_training_sets")
-    sets.write.mode("overwrite").partitionBy("category", "split").parquet(out)
+    write_partitioned(sets, out, ["category", "split"], replace="all")
     schema = "user_id bigint, label int, age_range string, gender string, day date, category string, split string"
     return spark.read.schema(schema).parquet(out).select(*ts.SET_COLUMNS)
 

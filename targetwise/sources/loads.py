@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from targetwise.sources.tables import SNAPSHOT_COLUMNS, SNAPSHOT_REQUIRED, SNAPSHOT_SCHEMA, require_columns
+from targetwise.sources.sinks import write_partitioned
 
 PARTITIONS = ("region", "snapshot_date", "load_id")
 REASON_FAILED = "failed_load"
@@ -50,10 +51,8 @@ def load_batches(rows: DataFrame, loads: DataFrame, table: str, quarantine: str)
     classified = classify(conform(rows), loads)
     good = classified.where(F.col("_reason").isNull()).drop("_reason")
     bad = classified.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(table))
-    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reason", "load_id").parquet(quarantine))
+    write_partitioned(good, table, PARTITIONS)
+    write_partitioned(bad, quarantine, ["reason", "load_id"])
 
 
 def read_loaded(spark: SparkSession, table: str) -> DataFrame:

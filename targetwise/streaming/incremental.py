@@ -25,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 from targetwise.defaults import WINDOW_DAYS
 from targetwise.operators.examples import EXAMPLE_KEY, example_rows
+from targetwise.sources.sinks import write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -72,8 +73,7 @@ def advance(spark: SparkSession, snapshots: DataFrame, state: str, categories, u
     pending = sorted(r["snapshot_date"] for r in days.collect())
     steps = [[d] for d in pending] if one_day_per_step else ([pending] if pending else [])
     for step in steps:
-        (_daily_reductions(snapshots, step, categories).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{state}/daily"))
+        write_partitioned(_daily_reductions(snapshots, step, categories), f"{state}/daily", ["day"])
         anchor = step[-1]
         window_from_daily(spark, state, anchor, n_days).write.mode("overwrite").parquet(f"{state}/window")
         spark.createDataFrame([(anchor,)], "last_day date").coalesce(1).write.mode("overwrite").parquet(f"{state}/progress")

@@ -20,6 +20,7 @@ from targetwise.defaults import LABEL_PREFIX
 from targetwise.operators import curves
 from targetwise.sources.tables import LOADS_SCHEMA, SCORED_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from targetwise.streaming.sources import stream_table
+from targetwise.sources.sinks import write_partitioned
 
 DAILY_COUNTS_SCHEMA = ("n_rows bigint, n_positive bigint, n_negative bigint, n_null bigint, n_invalid bigint, "
                        "category string, snapshot_date date")
@@ -38,8 +39,7 @@ def _run(query_builder, checkpoint: str, trigger_once: bool = True):
 
 
 def _replace_partitions(df: DataFrame, path: str, partition_cols) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    write_partitioned(df, path, partition_cols)
 
 
 def snapshot_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
