@@ -11,11 +11,10 @@ from __future__ import annotations
 import hashlib
 import json
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from targetwise.defaults import ANCHOR_DAY, GBT_PARAMS, NP_RATIO, PROFILE_FEATURES, SEED, WINDOW_DAYS
+from targetwise.defaults import ANCHOR_DAY, GBT_PARAMS, NP_RATIO, SEED, WINDOW_DAYS
 from targetwise.operators import curves
 from targetwise.operators import model as M
 from targetwise.operators.examples import example_rows
@@ -42,8 +41,12 @@ def _fitted(spark, data_dir, anchor, categories, params, seed, n_days=WINDOW_DAY
     root = model_root or _run_root(spark, data_dir, anchor, cats, params, seed, n_days, np_ratio)
     layout = tr.RunLayout(root)
     a = as_date(anchor)
-    built = ts.pooled_training_sets(snaps, a, n_days, cats, np_ratio, seed)
-    sets = tr.write_sets(built.sets, f"{layout.sets_path}/{a.isoformat()}")
+    path = f"{layout.sets_path}/{a.isoformat()}"
+    if not refit and tr.sets_exist(spark, path):
+        # The root is named after the inputs, so sets written there are these sets.
+        sets = tr.read_sets(spark, path)
+    else:
+        sets = tr.write_sets(ts.pooled_training_sets(snaps, a, n_days, cats, np_ratio, seed).sets, path)
     fits = tr.fit_and_save(spark, sets, [(None, c) for c in cats], a, layout, params, seed, skip_existing=not refit)
     return snaps, cats, layout, sets, fits
 
@@ -102,9 +105,10 @@ def score_users_for_targeting(spark: SparkSession, data_dir: str, anchor=ANCHOR_
     day = snaps.where(F.col("snapshot_date") == F.lit(as_date(anchor)))
     examples = example_rows(day, cats).select("category", "user_id", "label", "age_range", "gender").distinct()
     scored = []
-    for r in fits.where(F.col("status") == "ok").collect():
-        model = PipelineModel.load(r["model_path"])
-        scored.append(M.score(model, examples.where(F.col("category") == r["category"])))
+    ok = fits.where(F.col("status") == "ok").collect()
+    loaded = M.load_models(r["model_path"] for r in ok)
+    for r in ok:
+        scored.append(M.score(loaded[r["model_path"]], examples.where(F.col("category") == r["category"])))
     out = scored[0]
     for s in scored[1:]:
         out = out.unionByName(s)
@@ -125,9 +129,10 @@ def feature_importance_report(spark: SparkSession, data_dir: str, anchor=ANCHOR_
     """Each feature's share of the total split gain of each category's saved model."""
     _, _, _, _, fits = _fitted(spark, data_dir, anchor, categories, params, seed, model_root=model_root)
     parts = []
-    for r in fits.where(F.col("status") == "ok").collect():
-        model = PipelineModel.load(r["model_path"])
-        names = M.model_features(model)
+    ok = fits.where(F.col("status") == "ok").collect()
+    loaded = M.load_models(r["model_path"] for r in ok)
+    for r in ok:
+        names = M.model_features(loaded[r["model_path"]])
         gains = M.split_gains(spark, r["model_path"])
         feats = spark.createDataFrame([(i, f) for i, f in enumerate(names)], "feature_index int, feature string")
         per = feats.join(gains, "feature_index", "left").select(

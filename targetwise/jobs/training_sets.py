@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from targetwise.defaults import ANCHOR_DAY, LEGACY_STRIDE, NP_RATIO, SEED, SPLITS, TEST_SHARE, VALIDATION_SHARE, WINDOW_DAYS
-from targetwise.functions.ratios import capped_fraction, pn_ratio
+from targetwise.functions.ratios import capped_fraction
 from targetwise.operators import balance as bal
 from targetwise.operators import splits as sp
 from targetwise.operators.examples import window_dedup_stats as dedup_stats
