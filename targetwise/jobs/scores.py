@@ -125,3 +125,13 @@ def feature_signal_auc(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, n_
     out = grid.join(areas, ["category", "feature"], "left")
     return out.select("category", "feature", F.coalesce("n_positive", F.lit(0)).cast("bigint").alias("n_positive"),
                       F.coalesce("n_negative", F.lit(0)).cast("bigint").alias("n_negative"), "roc_auc", "pr_auc")
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC-AUC of stored scores per run and split (ties count one half)."""
+    return run_split_metrics(_scored(spark, data_dir)).select("run_id", "split", "n_positive", "n_negative", "roc_auc")
+
+
+def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact trapezoidal PR-AUC of stored scores per run and split (not average precision)."""
+    return run_split_metrics(_scored(spark, data_dir)).select("run_id", "split", "n_positive", "n_negative", "pr_auc")

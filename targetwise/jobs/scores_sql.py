@@ -97,3 +97,9 @@ SELECT g.category, g.feature, CAST(COALESCE(a.n_positive, 0) AS BIGINT) AS n_pos
        CAST(COALESCE(a.n_negative, 0) AS BIGINT) AS n_negative, a.roc_auc, a.pr_auc
 FROM g LEFT JOIN a ON a.category = g.category AND a.feature = g.feature
 """
+
+# ROC-AUC per run and split.
+ROC_AUC_SQL = f"SELECT run_id, split, n_positive, n_negative, roc_auc FROM ({RUN_METRICS_SUMMARY_SQL}) m"
+
+# PR-AUC per run and split.
+PR_AUC_SQL = f"SELECT run_id, split, n_positive, n_negative, pr_auc FROM ({RUN_METRICS_SUMMARY_SQL}) m"

@@ -49,17 +49,19 @@ def dedupe_columns(columns) -> list[str]:
 
 
 def load_examples(day_rows: DataFrame, category: str, features=("user_id",) + tuple(PROFILE_FEATURES),
-                  fill=PROFILE_FEATURES, id_column: str = "user_id") -> DataFrame:
+                  fill=PROFILE_FEATURES, id_column: str = "user_id", repartition_by_id: bool = False) -> DataFrame:
     """One category's examples from snapshot rows: id, integer label, filled features.
 
     The id appears once even when it is also listed as a feature. A missing
-    label column is an error.
+    label column is an error. ``repartition_by_id`` hash-partitions the rows by
+    id for a following per-user step; it is off by default because one shared
+    id can hold a large share of the rows and would land in a single task.
     """
     lc = label_column(category)
     require_columns(day_rows, [lc, id_column] + list(features), "snapshot rows")
     feats = [f for f in dedupe_columns(features) if f != id_column]
-    out = day_rows.select(F.col(id_column), F.col(lc).cast("int").alias("label"), *feats)
-    return fill_missing_profile(out, fill)
+    out = fill_missing_profile(day_rows.select(F.col(id_column), F.col(lc).cast("int").alias("label"), *feats), fill)
+    return out.repartition(id_column) if repartition_by_id else out
 
 
 def union_aligned(frames) -> DataFrame:

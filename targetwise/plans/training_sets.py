@@ -47,10 +47,13 @@ class TrainingSets:
 
 
 def _covering_anchors(anchors, n_days: int) -> Column:
-    """Anchors whose window (``anchor - n_days + 1`` .. anchor) contains the row's day."""
+    """Anchors whose window (``anchor - n_days + 1`` .. anchor) contains the row's day, NULL elsewhere.
+
+    Plain CASE expressions over the requested anchors, so the expansion stays
+    inside generated code.
+    """
     d = F.col("snapshot_date")
-    arr = F.array(*[F.lit(a) for a in anchors])
-    return F.filter(arr, lambda a: (d <= a) & (d >= F.date_sub(a, n_days - 1)))
+    return F.array(*[F.when(d.between(F.lit(a - dt.timedelta(days=n_days - 1)), F.lit(a)), F.lit(a)) for a in anchors])
 
 
 def anchored_examples(snapshots: DataFrame, anchors, n_days: int = WINDOW_DAYS, categories=None, regions=None,
@@ -73,7 +76,7 @@ def anchored_examples(snapshots: DataFrame, anchors, n_days: int = WINDOW_DAYS,
     if len(anchors) == 1:
         ex = ex.withColumn("anchor_day", F.lit(anchors[0]))
     else:
-        ex = ex.withColumn("anchor_day", F.explode(_covering_anchors(anchors, n_days)))
+        ex = ex.withColumn("anchor_day", F.explode(_covering_anchors(anchors, n_days))).where(F.col("anchor_day").isNotNull())
     key = ["anchor_day", *by, "category", "user_id", "label", *features]
     return ex.groupBy(*key).agg(F.max("snapshot_date").alias("day"), F.count(F.lit(1)).alias("n_rows"))
 
