@@ -8,7 +8,8 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
-PAIRS = [("training_sets", "examples_sql"), ("snapshots", "snapshots_sql"), ("scores", "scores_sql")]
+PAIRS = [("training_sets", "examples_sql"), ("snapshots", "snapshots_sql"), ("scores", "scores_sql"),
+         ("models", "models_sql")]
 
 
 def _cases():
