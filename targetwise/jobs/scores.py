@@ -135,3 +135,8 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact trapezoidal PR-AUC of stored scores per run and split (not average precision)."""
     return run_split_metrics(_scored(spark, data_dir)).select("run_id", "split", "n_positive", "n_negative", "pr_auc")
+
+
+def score_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive rate, lift over the split's base rate and cumulative capture per score decile, per run and split."""
+    return curves.decile_lift(_scored(spark, data_dir), RUN_SPLIT)

@@ -173,3 +173,33 @@ def feature_score_histogram(rows: DataFrame, categories, features) -> DataFrame:
     structs = [F.struct(F.lit(c).alias("category"), F.col(f"{c}__p").alias("p"), F.col(f"{c}__n").alias("n")) for c in cats]
     out = wide.select("feature", "score", F.inline(F.array(*structs)))
     return out.where((F.col("p") > 0) | (F.col("n") > 0)).select("category", "feature", "score", "p", "n")
+
+
+def decile_lift(rows: DataFrame, group_cols, score: str = "score", label: str = "label",
+                accuracy: int = 10000) -> DataFrame:
+    """Positive rate, lift and cumulative capture of each score decile per group.
+
+    Decile 1 holds the highest scores. Cut points are the group's approximate
+    10th..90th percentiles (rank error ``1/accuracy``), taken in one
+    aggregation; a row's decile is 10 minus the number of cut points at or
+    below its score, so equal scores share a decile. Only rows labelled 0 or
+    1 count. The running capture is over at most ten rows per group.
+    """
+    labelled = rows.where(F.col(label).isin(0, 1))
+    cuts = labelled.groupBy(*group_cols).agg(
+        F.percentile_approx(score, [i / 10 for i in range(1, 10)], accuracy).alias("_cuts"))
+    j = labelled.join(cuts, list(group_cols))
+    below = sum((F.col(score) >= F.col("_cuts")[i]).cast("int") for i in range(9))
+    per = j.groupBy(*group_cols, (F.lit(10) - below).alias("decile")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.count(F.when(F.col(label) == 1, 1)).cast("bigint").alias("n_positive"))
+    whole = Window.partitionBy(*group_cols)
+    upto = whole.orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)
+    rate = F.col("n_positive") / F.col("n_rows").cast("double")
+    overall = F.sum("n_positive").over(whole) / F.sum("n_rows").over(whole).cast("double")
+    return per.select(
+        *group_cols, F.col("decile").cast("int"), "n_rows", "n_positive", rate.alias("positive_rate"),
+        F.when(overall > 0, rate / overall).alias("lift"),
+        F.when(F.sum("n_positive").over(whole) > 0,
+               F.sum("n_positive").over(upto) / F.sum("n_positive").over(whole).cast("double")).alias("cum_capture"),
+    )

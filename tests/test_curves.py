@@ -1,5 +1,6 @@
 """Ranking metrics: fixed cases, brute force, Spark's evaluator, and skewed groups."""
 
+import math
 import random
 
 import pytest
@@ -94,3 +95,25 @@ def test_binned_areas_close_to_exact(spark, sf001):
                 assert r[col] is None
             else:
                 assert abs(r[col] - e[col]) <= 0.02 * abs(e[col])
+
+
+def test_decile_lift_against_brute_force(spark):
+    rng = random.Random(11)
+    pairs = [(round(rng.random(), 2), int(rng.random() < 0.2 + 0.5 * (i % 3 == 0))) for i in range(997)]
+    got = {r["decile"]: r for r in curves.decile_lift(frame(spark, pairs), ["g"]).collect()}
+    scores = sorted(s for s, _ in pairs)
+    n = len(scores)
+    # Smallest value with at least q of the rows at or below it (exact at this size).
+    cuts = [scores[max(0, math.ceil(q / 10 * n) - 1)] for q in range(1, 10)]
+    want = {}
+    for s, lab in pairs:
+        d = 10 - sum(1 for c in cuts if s >= c)
+        rows_, pos = want.get(d, (0, 0))
+        want[d] = (rows_ + 1, pos + lab)
+    assert {d: (r["n_rows"], r["n_positive"]) for d, r in got.items()} == want
+    base = sum(lab for _, lab in pairs) / n
+    cum = 0
+    for d in sorted(want):
+        cum += want[d][1]
+        assert got[d]["lift"] == pytest.approx(want[d][1] / want[d][0] / base)
+        assert got[d]["cum_capture"] == pytest.approx(cum / sum(lab for _, lab in pairs))

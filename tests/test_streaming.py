@@ -61,3 +61,18 @@ def test_incremental_window_resumes(spark, sf001, scratch):
     inc.advance(spark, snaps, scratch, cats, dt.date(2020, 10, 31), one_day_per_step=True)
     want = set_jobs.window_dedup(spark, sf001)
     assert rows(inc.read_window(spark, scratch).toPandas()) == rows(want.toPandas())
+
+
+def test_partition_arrivals_match_batch(spark, sf001, scratch):
+    loads = spark.read.parquet(f"{sf001}/snapshot_loads.parquet")
+    src = f"{scratch}/src"
+    _land(loads.where(F.col("loaded_at") < "2020-10-15"), src, "batch=1")
+    S.partition_arrivals(spark, src, f"{scratch}/t", f"{scratch}/ck")
+    _land(loads.where(F.col("loaded_at") >= "2020-10-15"), src, "batch=2")
+    S.partition_arrivals(spark, src, f"{scratch}/t", f"{scratch}/ck")
+    ok = F.col("status") == "ok"
+    want = loads.groupBy("region", "snapshot_date").agg(
+        F.count(F.when(ok, 1)).alias("n_ok"), F.count(F.when(F.col("status") == "failed", 1)).alias("n_failed"),
+        F.min(F.when(ok, F.col("loaded_at"))).alias("first_ok_at"), F.max(F.when(ok, F.col("loaded_at"))).alias("last_ok_at"),
+    ).withColumn("max_lag_days", F.datediff(F.to_date("last_ok_at"), "snapshot_date"))
+    assert rows(S.read_partition_arrivals(spark, f"{scratch}/t").toPandas()) == rows(want.toPandas())
