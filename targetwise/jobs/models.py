@@ -44,9 +44,9 @@ def _fitted(spark, data_dir, anchor, categories, params, seed, n_days=WINDOW_DAY
     path = f"{layout.sets_path}/{a.isoformat()}"
     if not refit and tr.sets_exist(spark, path):
         # The root is named after the inputs, so sets written there are these sets.
-        sets = tr.read_sets(spark, path)
+        sets = tr.read_sets(spark, path).where(F.col("category").isin(*cats))
     else:
-        sets = tr.write_sets(ts.pooled_training_sets(snaps, a, n_days, cats, np_ratio, seed).sets, path)
+        sets = tr.write_sets(ts.pooled_training_sets(snaps, a, n_days, cats, np_ratio, seed).sets, path, categories=cats)
     fits = tr.fit_and_save(spark, sets, [(None, c) for c in cats], a, layout, params, seed, skip_existing=not refit)
     return snaps, cats, layout, sets, fits
 

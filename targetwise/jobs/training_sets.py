@@ -124,9 +124,9 @@ def pooled_training_sets(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY,
     ts.log_window_gaps(snaps, anchor, n_days)
     sets = ts.pooled_training_sets(snaps, anchor, n_days, cats, np_ratio, seed, regions).sets.drop("anchor_day")
     out = output or fresh_output_path(spark, "pooled_training_sets")
-    write_partitioned(sets, out, ["category", "split"], replace="all")
+    write_partitioned(sets, out, ["category", "split"])
     schema = "user_id bigint, label int, age_range string, gender string, day date, category string, split string"
-    return spark.read.schema(schema).parquet(out).select(*ts.SET_COLUMNS)
+    return spark.read.schema(schema).parquet(out).where(F.col("category").isin(*cats)).select(*ts.SET_COLUMNS)
 
 
 def split_class_counts(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, n_days: int = WINDOW_DAYS,

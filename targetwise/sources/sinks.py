@@ -12,14 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols, replace: str = "dynamic") -> None:
-    """Write ``df`` under ``path`` partitioned by ``partition_cols``.
+def write_partitioned(df: DataFrame, path: str, partition_cols) -> None:
+    """Write ``df`` under ``path`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
-    ``replace='dynamic'`` replaces only the partitions present in ``df``;
-    ``replace='all'`` replaces the whole folder.
+    Other partitions already in ``path`` are left as they are.
     """
     cols = list(partition_cols)
-    writer = df.hint("rebalance", *cols).write.mode("overwrite")
-    if replace == "dynamic":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*cols).parquet(path)
+    (df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*cols).parquet(path))

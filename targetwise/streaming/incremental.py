@@ -9,9 +9,11 @@ days of raw rows, and examples seen only on days that left the window vanish.
 State folder layout:
 
 - ``daily/day=YYYY-MM-DD``: one reduction per processed day;
-- ``window``: the maintained table for the last completed anchor;
-- ``progress``: the last completed day, written after the window, so a
-  restart resumes with the next day and never skips or repeats one.
+- ``window/anchor=YYYY-MM-DD``: the maintained table as of each completed
+  anchor; the newest one is the current table;
+- ``progress``: one marker row per completed step, appended after its
+  window, so a restart resumes after the newest marker and never skips or
+  repeats a day. Nothing is deleted; old windows can be pruned by retention.
 """
 
 from __future__ import annotations
@@ -35,10 +37,10 @@ WINDOW_COLUMNS = [*EXAMPLE_KEY, "day", "n_rows"]
 
 def last_completed_day(spark: SparkSession, state: str) -> dt.date | None:
     try:
-        rows = spark.read.schema("last_day date").parquet(f"{state}/progress").collect()
+        row = spark.read.schema("last_day date").parquet(f"{state}/progress").agg(F.max("last_day")).first()
     except AnalysisException:
         return None
-    return max((r["last_day"] for r in rows), default=None)
+    return row[0] if row else None
 
 
 def _daily_reductions(snapshots: DataFrame, days, categories) -> DataFrame:
@@ -75,12 +77,17 @@ def advance(spark: SparkSession, snapshots: DataFrame, state: str, categories, u
     for step in steps:
         write_partitioned(_daily_reductions(snapshots, step, categories), f"{state}/daily", ["day"])
         anchor = step[-1]
-        window_from_daily(spark, state, anchor, n_days).write.mode("overwrite").parquet(f"{state}/window")
-        spark.createDataFrame([(anchor,)], "last_day date").coalesce(1).write.mode("overwrite").parquet(f"{state}/progress")
+        window = window_from_daily(spark, state, anchor, n_days).withColumn("anchor", F.lit(anchor))
+        write_partitioned(window, f"{state}/window", ["anchor"])
+        spark.createDataFrame([(anchor,)], "last_day date").coalesce(1).write.mode("append").parquet(f"{state}/progress")
         done = anchor
     return done
 
 
-def read_window(spark: SparkSession, state: str) -> DataFrame:
-    schema = "category string, user_id bigint, label int, age_range string, gender string, day date, n_rows bigint"
-    return spark.read.schema(schema).parquet(f"{state}/window").select(*WINDOW_COLUMNS)
+def read_window(spark: SparkSession, state: str, anchor=None) -> DataFrame:
+    """The maintained table as of ``anchor`` (default: the last completed day)."""
+    anchor = anchor or last_completed_day(spark, state)
+    schema = ("category string, user_id bigint, label int, age_range string, gender string, day date, n_rows bigint, "
+              "anchor date")
+    df = spark.read.schema(schema).parquet(f"{state}/window")
+    return df.where(F.col("anchor") == F.lit(anchor)).select(*WINDOW_COLUMNS)

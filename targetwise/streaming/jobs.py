@@ -29,6 +29,21 @@ ARRIVALS_SCHEMA = ("n_ok bigint, n_failed bigint, first_ok_at timestamp_ntz, las
 RUN_METRICS_SCHEMA = "n_positive bigint, n_negative bigint, roc_auc double, pr_auc double, run_id string, split string"
 
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep large streaming state in RocksDB instead of executor memory.
+
+    Only a session still on the in-memory default is switched; a restarted
+    query keeps the provider recorded in its checkpoint.
+    """
+    if spark.conf.get(STATE_PROVIDER_CONF, IN_MEMORY_PROVIDER) == IN_MEMORY_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def _run(query_builder, checkpoint: str, trigger_once: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
@@ -48,9 +63,10 @@ def snapshot_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str
 
     A row equal to one already written (in this or any earlier batch) is
     dropped; doubles compare by value (0.0 equals -0.0). The set of seen rows
-    lives in the streaming state store; use the RocksDB provider for large
-    tables. Nothing is dropped for lateness.
+    lives in the streaming state store, kept in RocksDB (see
+    ``use_disk_backed_state``). Nothing is dropped for lateness.
     """
+    use_disk_backed_state(spark)
     rows = stream_table(spark, source, SNAPSHOT_SCHEMA, max_files_per_trigger)
     keyed = rows.withColumn("_spend_key", F.col("spend_30d") + F.lit(0.0))
     key = [c for c in SNAPSHOT_COLUMNS if c != "spend_30d"] + ["_spend_key"]
