@@ -14,6 +14,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from targetwise import __version__
 from targetwise.defaults import ANCHOR_DAY, GBT_PARAMS, NP_RATIO, SEED, WINDOW_DAYS
 from targetwise.operators import curves
 from targetwise.operators import model as M
@@ -27,8 +28,10 @@ from targetwise.sources.tables import read_table, resolve_categories, snapshots
 
 
 def _run_root(spark, data_dir, anchor, categories, params, seed, n_days, np_ratio) -> str:
+    """A root named after the inputs, the settings and the library version."""
     files = sorted(snapshots(spark, data_dir).inputFiles())
-    key = json.dumps([files, as_date(anchor).isoformat(), sorted(categories), params, seed, n_days, np_ratio], sort_keys=True)
+    key = json.dumps([__version__, files, as_date(anchor).isoformat(), sorted(categories), params, seed, n_days, np_ratio],
+                     sort_keys=True)
     return f"{output_root(spark)}/runs-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
