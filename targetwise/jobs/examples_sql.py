@@ -133,3 +133,28 @@ SELECT category, age_range, gender, CAST(COUNT(*) AS BIGINT) AS n_examples,
 FROM ({WINDOW_EXAMPLES_SQL}) e WHERE label IN (0, 1)
 GROUP BY category, age_range, gender
 """
+
+_TWO_WINDOWS = """
+SELECT DATE '2020-10-31' AS anchor_day, * FROM ({cur}) c
+UNION ALL SELECT DATE '2020-10-21', * FROM ({prev}) p
+"""
+
+# Labelled-example positive rate of the window ending 2020-10-31 against the one ending 2020-10-21.
+WINDOW_LABEL_DRIFT_SQL = f"""
+WITH e AS ({_TWO_WINDOWS.format(cur=WINDOW_EXAMPLES_SQL,
+                                prev=WINDOW_EXAMPLES_SQL.replace("DATE '2020-10-22' AND DATE '2020-10-31'",
+                                                                 "DATE '2020-10-12' AND DATE '2020-10-21'"))}),
+r AS (SELECT anchor_day, category, COUNT(*) AS n, COUNT(*) FILTER (WHERE label = 1) AS p FROM e
+      WHERE label IN (0, 1) GROUP BY ALL),
+g AS (SELECT c.category, COALESCE(a.n, 0) AS n1, COALESCE(a.p, 0) AS p1, COALESCE(b.n, 0) AS n0, COALESCE(b.p, 0) AS p0
+      FROM (VALUES ('beauty'), ('electronics'), ('fashion'), ('home_living'), ('sports')) c(category)
+      LEFT JOIN r a ON a.category = c.category AND a.anchor_day = DATE '2020-10-31'
+      LEFT JOIN r b ON b.category = c.category AND b.anchor_day = DATE '2020-10-21'),
+k AS (SELECT *, CASE WHEN n1 > 0 THEN CAST(p1 AS DOUBLE) / n1 END AS r1, CASE WHEN n0 > 0 THEN CAST(p0 AS DOUBLE) / n0 END AS r0,
+             CAST(p1 + p0 AS DOUBLE) / NULLIF(n1 + n0, 0) AS pooled FROM g)
+SELECT category, DATE '2020-10-31' AS anchor_day, DATE '2020-10-21' AS previous_anchor_day, CAST(n1 AS BIGINT) AS n_labelled,
+       r1 AS positive_rate, CAST(n0 AS BIGINT) AS previous_n_labelled, r0 AS previous_positive_rate, r1 - r0 AS rate_change,
+       CASE WHEN n1 > 0 AND n0 > 0 AND pooled > 0 AND pooled < 1
+            THEN (r1 - r0) / sqrt(pooled * (1 - pooled) * (1.0 / n1 + 1.0 / n0)) END AS z_score
+FROM k
+"""

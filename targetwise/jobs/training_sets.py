@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,3 +197,34 @@ def anchor_vs_window_ratio(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY
     return out.select("category", "anchor_ratio", "window_ratio",
                       capped_fraction("anchor_ratio", np_ratio).alias("anchor_fraction"),
                       capped_fraction("window_ratio", np_ratio).alias("window_fraction"))
+
+
+def window_label_drift(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, n_days: int = WINDOW_DAYS,
+                       categories=None) -> DataFrame:
+    """Positive rate of each category's deduplicated window against the window before it.
+
+    Both windows (ending at ``anchor`` and ``n_days`` earlier) come from one
+    scan. ``z_score`` is the two-proportion test statistic of the change,
+    NULL when either window has no labelled examples or the pooled rate is 0
+    or 1; a large absolute value flags a label pipeline break before a run.
+    """
+    snaps = snapshots(spark, data_dir)
+    cats = resolve_categories(snaps, categories)
+    a = as_date(anchor)
+    prev = a - dt.timedelta(days=n_days)
+    ex = ts.anchored_examples(snaps, [prev, a], n_days, cats)
+    rates = ex.where(F.col("label").isin(0, 1)).groupBy("anchor_day", "category").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("label") == 1, 1)).alias("p"))
+    grid = spark.createDataFrame([(c,) for c in cats], "category string")
+    cur = rates.where(F.col("anchor_day") == F.lit(a)).select("category", F.col("n").alias("n1"), F.col("p").alias("p1"))
+    old = rates.where(F.col("anchor_day") == F.lit(prev)).select("category", F.col("n").alias("n0"), F.col("p").alias("p0"))
+    j = grid.join(cur, "category", "left").join(old, "category", "left").fillna(0, ["n1", "p1", "n0", "p0"])
+    r1 = F.when(F.col("n1") > 0, F.col("p1") / F.col("n1").cast("double"))
+    r0 = F.when(F.col("n0") > 0, F.col("p0") / F.col("n0").cast("double"))
+    pooled = (F.col("p1") + F.col("p0")) / (F.col("n1") + F.col("n0")).cast("double")
+    se = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n1").cast("double") + 1 / F.col("n0").cast("double")))
+    z = F.when((F.col("n1") > 0) & (F.col("n0") > 0) & (pooled > 0) & (pooled < 1), (r1 - r0) / se)
+    return j.select("category", F.lit(a).alias("anchor_day"), F.lit(prev).alias("previous_anchor_day"),
+                    F.col("n1").cast("bigint").alias("n_labelled"), r1.alias("positive_rate"),
+                    F.col("n0").cast("bigint").alias("previous_n_labelled"), r0.alias("previous_positive_rate"),
+                    (r1 - r0).alias("rate_change"), z.alias("z_score"))
