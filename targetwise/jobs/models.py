@@ -25,6 +25,7 @@ from targetwise.plans import training_sets as ts
 from targetwise.session import fresh_output_path, output_root
 from targetwise.sources.scans import as_date
 from targetwise.sources.tables import read_table, resolve_categories, snapshots
+from targetwise.functions.literals import literal_table
 
 
 def _run_root(spark, data_dir, anchor, categories, params, seed, n_days, np_ratio) -> str:
@@ -137,7 +138,7 @@ def feature_importance_report(spark: SparkSession, data_dir: str, anchor=ANCHOR_
     for r in ok:
         names = M.model_features(loaded[r["model_path"]])
         gains = M.split_gains(spark, r["model_path"])
-        feats = spark.createDataFrame([(i, f) for i, f in enumerate(names)], "feature_index int, feature string")
+        feats = literal_table(spark, [(i, f) for i, f in enumerate(names)], "feature_index int, feature string")
         per = feats.join(gains, "feature_index", "left").select(
             F.lit(r["category"]).alias("category"), "feature", F.coalesce("gain", F.lit(0.0)).alias("gain"))
         parts.append(per)

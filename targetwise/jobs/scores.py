@@ -11,6 +11,7 @@ from targetwise.session import fresh_output_path
 from targetwise.sources.scans import rolling_window_scan
 from targetwise.sources.tables import read_table, resolve_categories, snapshots
 from targetwise.sources.sinks import write_partitioned
+from targetwise.functions.literals import literal_table
 
 RUN_SPLIT = ["run_id", "split"]
 SIGNAL_FEATURES = ("sessions_7d", "orders_90d", "spend_30d", "tenure_days")
@@ -121,7 +122,7 @@ def feature_signal_auc(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, n_
     rows = rolling_window_scan(snaps, anchor, n_days)
     hist = curves.feature_score_histogram(rows, cats, features)
     areas = curves.areas_from_cumulative(curves.cumulative_counts(hist, ["category", "feature"]), ["category", "feature"])
-    grid = spark.createDataFrame([(c, f) for c in cats for f in features], "category string, feature string")
+    grid = literal_table(spark, [(c, f) for c in cats for f in features], "category string, feature string")
     out = grid.join(areas, ["category", "feature"], "left")
     return out.select("category", "feature", F.coalesce("n_positive", F.lit(0)).cast("bigint").alias("n_positive"),
                       F.coalesce("n_negative", F.lit(0)).cast("bigint").alias("n_negative"), "roc_auc", "pr_auc")

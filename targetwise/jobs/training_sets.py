@@ -17,6 +17,7 @@ from targetwise.session import fresh_output_path
 from targetwise.sources.scans import as_date, rolling_window_scan
 from targetwise.sources.tables import resolve_categories, snapshots
 from targetwise.sources.sinks import write_partitioned
+from targetwise.functions.literals import literal_table
 
 KEY = ["category", "user_id", "label", "age_range", "gender"]
 
@@ -106,7 +107,7 @@ def downsample_split(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, n_da
         day = snaps.where(F.col("snapshot_date") == F.lit(as_date(anchor)))
         q = bal.anchor_day_class_ratio(day, cats, as_date(anchor)).select("category", "ratio")
     else:
-        q = spark.createDataFrame([(c, float(ratios[c])) for c in cats if c in ratios], "category string, ratio double")
+        q = literal_table(spark, [(c, float(ratios[c])) for c in cats if c in ratios], "category string, ratio double")
     frac = q.select("category", capped_fraction("ratio", np_ratio).alias("fraction"))
     joined = ex.join(F.broadcast(frac), "category")
     out = sp.downsample_split(joined, "fraction", _draw_key(anchor), seed, test_share, validation_share)
@@ -178,7 +179,7 @@ def window_method_comparison(spark: SparkSession, data_dir: str, anchor=ANCHOR_D
     strided = ts.legacy_strided_sets(snaps, anchor, n_days, stride, cats, np_ratio, seed).withColumn("method", F.lit("strided"))
     cols = ["category", "method", "split", "user_id", "label"]
     sizes = ts.set_sizes(pooled.select(*cols).unionByName(strided.select(*cols)), ["category", "method", "split"])
-    grid = spark.createDataFrame([(c, m, s) for c in cats for m in ("pooled", "strided") for s in SPLITS],
+    grid = literal_table(spark, [(c, m, s) for c in cats for m in ("pooled", "strided") for s in SPLITS],
                                  "category string, method string, split string")
     out = grid.join(sizes, ["category", "method", "split"], "left")
     return out.select("category", "method", "split",
@@ -192,7 +193,7 @@ def anchor_vs_window_ratio(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY
     day = snaps.where(F.col("snapshot_date") == F.lit(as_date(anchor)))
     a = bal.anchor_day_class_ratio(day, cats, as_date(anchor)).select("category", F.col("ratio").alias("anchor_ratio"))
     w = bal.example_class_balance(ex).select("category", F.col("ratio").alias("window_ratio"))
-    grid = spark.createDataFrame([(c,) for c in cats], "category string")
+    grid = literal_table(spark, [(c,) for c in cats], "category string")
     out = grid.join(a, "category", "left").join(w, "category", "left").fillna({"window_ratio": 0.0})
     return out.select("category", "anchor_ratio", "window_ratio",
                       capped_fraction("anchor_ratio", np_ratio).alias("anchor_fraction"),
@@ -215,7 +216,7 @@ def window_label_drift(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, n_
     ex = ts.anchored_examples(snaps, [prev, a], n_days, cats)
     rates = ex.where(F.col("label").isin(0, 1)).groupBy("anchor_day", "category").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("label") == 1, 1)).alias("p"))
-    grid = spark.createDataFrame([(c,) for c in cats], "category string")
+    grid = literal_table(spark, [(c,) for c in cats], "category string")
     cur = rates.where(F.col("anchor_day") == F.lit(a)).select("category", F.col("n").alias("n1"), F.col("p").alias("p1"))
     old = rates.where(F.col("anchor_day") == F.lit(prev)).select("category", F.col("n").alias("n0"), F.col("p").alias("p0"))
     j = grid.join(cur, "category", "left").join(old, "category", "left").fillna(0, ["n1", "p1", "n0", "p0"])

@@ -31,6 +31,7 @@ from targetwise.operators.examples import example_rows
 from targetwise.operators.splits import split_column
 from targetwise.sources.scans import as_date, region_predicate, strided_window_scan, window_days
 from targetwise.sources.tables import resolve_categories
+from targetwise.functions.literals import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -148,7 +149,7 @@ def multi_anchor_sets(snapshots: DataFrame, anchors, n_days: int = WINDOW_DAYS,
 def split_grid(spark, anchors, categories, splits=SPLITS) -> DataFrame:
     """Every (anchor_day, category, split) combination, as a small literal table."""
     rows = [(as_date(a), c, s) for a in anchors for c in categories for s in splits]
-    return spark.createDataFrame(rows, "anchor_day date, category string, split string")
+    return literal_table(spark, rows, "anchor_day date, category string, split string")
 
 
 def split_class_counts(ts: TrainingSets, anchors, categories) -> DataFrame:
@@ -205,7 +206,7 @@ def window_day_report(snapshots: DataFrame, anchor, n_days: int = WINDOW_DAYS, s
     """Rows per expected window day (all regions), zero for absent days."""
     spark = snapshots.sparkSession
     days = window_days(anchor, n_days, stride)
-    expected = spark.createDataFrame([(d,) for d in days], "day date")
+    expected = literal_table(spark, [(d,) for d in days], "day date")
     counts = snapshots.where(F.col("snapshot_date").isin(*[F.lit(d) for d in days])).groupBy(
         F.col("snapshot_date").alias("day")).agg(F.count(F.lit(1)).alias("n_rows"))
     return expected.join(counts, "day", "left").select("day", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
