@@ -38,3 +38,13 @@ def test_unlabelled_category_is_skipped_and_others_finish(spark, scratch):
     assert status == {"fashion": "ok", "sports": "skipped", "groceries": "failed"}
     fashion = [r for r in out if r["category"] == "fashion"]
     assert sum(r["n_positive"] for r in fashion) > 0
+
+
+def test_region_run_without_window_rows(spark, scratch):
+    rows = snapshot_rows(spark, [user_day(i, "2020-09-01", i % 2, "a", "F") for i in range(20)])
+    out = tr.training_run(spark, rows, ["fashion"], "2020-10-31", tr.RunLayout(scratch), params=SMALL,
+                          by_region=True).collect()
+    assert out == []
+    named = tr.training_run(spark, rows, ["fashion"], "2020-10-31", tr.RunLayout(scratch + "/b"), params=SMALL,
+                            by_region=True, regions=["SG"]).collect()
+    assert {(r["region"], r["status"]) for r in named} == {("SG", "skipped")}
