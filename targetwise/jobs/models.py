@@ -112,7 +112,8 @@ def score_users_for_targeting(spark: SparkSession, data_dir: str, anchor=ANCHOR_
     ok = fits.where(F.col("status") == "ok").collect()
     loaded = M.load_models(r["model_path"] for r in ok)
     for r in ok:
-        scored.append(M.score(loaded[r["model_path"]], examples.where(F.col("category") == r["category"])))
+        rows = examples.where(F.col("category") == r["category"])
+        scored.append(M.score_by_feature_values(loaded[r["model_path"]], rows))
     out = scored[0]
     for s in scored[1:]:
         out = out.unionByName(s)

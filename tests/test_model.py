@@ -97,3 +97,24 @@ def test_top_k_is_exact(spark, sf001):
     scored = jobs.score_users_for_targeting(spark, sf001, categories=["fashion"], params=SMALL).toPandas()
     best = scored.groupby("user_id")["score"].max().reset_index().sort_values(["score", "user_id"], ascending=[False, True])
     assert list(top.sort_values("rank")["user_id"]) == list(best["user_id"][:50])
+
+
+def test_scoring_by_feature_values_equals_row_scoring(spark, fashion_sets):
+    model, _ = M.gbt_train(fashion_sets.where(F.col("split") == "train"), params=SMALL)
+    rows = fashion_sets.select("user_id", "label", "age_range", "gender", "split")
+    a = M.score(model, rows).orderBy("user_id", "label", "age_range", "gender", "split").toPandas()
+    b = M.score_by_feature_values(model, rows).orderBy("user_id", "label", "age_range", "gender", "split").toPandas()
+    assert list(a.columns) == list(b.columns) and len(a) == len(b)
+    assert (a["score"] - b["score"]).abs().max() == 0
+
+
+def test_evaluation_equals_row_level_areas(spark, fashion_sets, scratch):
+    layout = tr.RunLayout(scratch)
+    fits = tr.fit_and_save(spark, fashion_sets, [(None, "fashion")], "2020-10-31", layout, SMALL)
+    model = PipelineModel.load(fits.first()["model_path"])
+    want = curves.grouped_auc(M.score(model, fashion_sets), ["category", "split"]).collect()
+    got = tr.evaluate(spark, fashion_sets, fits).collect()
+    key = lambda r: (r["category"], r["split"])
+    for w, g in zip(sorted(want, key=key), sorted(got, key=key)):
+        assert key(w) == key(g) and (w["n_positive"], w["n_negative"]) == (g["n_positive"], g["n_negative"])
+        assert w["roc_auc"] == pytest.approx(g["roc_auc"], abs=1e-12) and w["pr_auc"] == pytest.approx(g["pr_auc"], abs=1e-12)
