@@ -141,3 +141,42 @@ def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive rate, lift over the split's base rate and cumulative capture per score decile, per run and split."""
     return curves.decile_lift(_scored(spark, data_dir), RUN_SPLIT)
+
+
+def score_drift_between_runs(spark: SparkSession, data_dir: str, n_bands: int = 10, floor_share: float = 1e-4) -> DataFrame:
+    """Score-distribution shift between each category's latest runs of consecutive anchor days.
+
+    Per (category, anchor day) the latest attempt counts (greatest last
+    ``scored_at``, ties by larger run_id). All its rows count, whatever the
+    label. ``psi`` is the population stability index over ``n_bands`` equal
+    score bands, sum((s - s_prev) * ln(s / s_prev)) with each band share
+    floored at ``floor_share``; ``mean_score`` and ``previous_mean_score``
+    give the direction. The first anchor of a category has no previous run
+    and no row.
+    """
+    scored = _scored(spark, data_dir)
+    band = F.least(F.lit(n_bands - 1), F.floor(F.col("score") * n_bands).cast("int"))
+    per_run = scored.groupBy("category", "anchor_day", "run_id").agg(
+        F.max("scored_at").alias("last_at"), F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"))
+    # One row per run: the windows below stay small.
+    pick = Window.partitionBy("category", "anchor_day").orderBy(F.col("last_at").desc(), F.col("run_id").desc())
+    latest = per_run.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") == 1).drop("_r")
+    prev = Window.partitionBy("category").orderBy("anchor_day")
+    pairs = latest.select("category", "anchor_day", "run_id", "n", "mean_score",
+                          F.lag("anchor_day").over(prev).alias("previous_anchor_day"),
+                          F.lag("run_id").over(prev).alias("previous_run_id"),
+                          F.lag("n").over(prev).alias("previous_n"),
+                          F.lag("mean_score").over(prev).alias("previous_mean_score")).where(
+        F.col("previous_run_id").isNotNull())
+    counts = scored.groupBy("run_id", band.alias("band")).agg(F.count(F.lit(1)).alias("c"))
+    grid = pairs.select("category", "anchor_day", "run_id", "previous_run_id", "n", "previous_n",
+                        F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))).alias("band"))
+    a = counts.select(F.col("run_id"), "band", F.col("c").alias("c_now"))
+    b = counts.select(F.col("run_id").alias("previous_run_id"), "band", F.col("c").alias("c_prev"))
+    g = grid.join(a, ["run_id", "band"], "left").join(b, ["previous_run_id", "band"], "left")
+    s_now = F.greatest(F.coalesce("c_now", F.lit(0)) / F.col("n").cast("double"), F.lit(floor_share))
+    s_prev = F.greatest(F.coalesce("c_prev", F.lit(0)) / F.col("previous_n").cast("double"), F.lit(floor_share))
+    psi = g.groupBy("category", "anchor_day", "run_id").agg(F.sum((s_now - s_prev) * F.log(s_now / s_prev)).alias("psi"))
+    out = pairs.join(psi, ["category", "anchor_day", "run_id"])
+    return out.select("category", "anchor_day", "run_id", "previous_anchor_day", "previous_run_id", "psi",
+                      "mean_score", "previous_mean_score")

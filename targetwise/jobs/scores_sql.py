@@ -103,3 +103,26 @@ ROC_AUC_SQL = f"SELECT run_id, split, n_positive, n_negative, roc_auc FROM ({RUN
 
 # PR-AUC per run and split.
 PR_AUC_SQL = f"SELECT run_id, split, n_positive, n_negative, pr_auc FROM ({RUN_METRICS_SUMMARY_SQL}) m"
+
+# Population stability of the score distribution between each category's latest runs of
+# consecutive anchor days, over ten score bands with shares floored at 0.0001.
+SCORE_DRIFT_BETWEEN_RUNS_SQL = """
+WITH r AS (SELECT category, anchor_day, run_id, MAX(scored_at) AS last_at, COUNT(*) AS n, AVG(score) AS mean_score
+           FROM scored_examples GROUP BY ALL),
+l AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY category, anchor_day ORDER BY last_at DESC, run_id DESC) AS k FROM r)
+      WHERE k = 1),
+p AS (SELECT *, LAG(anchor_day) OVER w AS previous_anchor_day, LAG(run_id) OVER w AS previous_run_id,
+             LAG(n) OVER w AS previous_n, LAG(mean_score) OVER w AS previous_mean_score
+      FROM l WINDOW w AS (PARTITION BY category ORDER BY anchor_day)),
+q AS (SELECT * FROM p WHERE previous_run_id IS NOT NULL),
+c AS (SELECT run_id, CAST(LEAST(9, FLOOR(score * 10)) AS INTEGER) AS band, COUNT(*) AS c FROM scored_examples GROUP BY ALL),
+g AS (SELECT q.*, b.band FROM q CROSS JOIN (SELECT CAST(range AS INTEGER) AS band FROM range(10)) b),
+s AS (SELECT g.category, g.anchor_day, g.run_id,
+             GREATEST(COALESCE(a.c, 0) / CAST(g.n AS DOUBLE), 0.0001) AS s_now,
+             GREATEST(COALESCE(b.c, 0) / CAST(g.previous_n AS DOUBLE), 0.0001) AS s_prev
+      FROM g LEFT JOIN c a ON a.run_id = g.run_id AND a.band = g.band
+      LEFT JOIN c b ON b.run_id = g.previous_run_id AND b.band = g.band),
+v AS (SELECT category, anchor_day, run_id, SUM((s_now - s_prev) * ln(s_now / s_prev)) AS psi FROM s GROUP BY ALL)
+SELECT q.category, q.anchor_day, q.run_id, q.previous_anchor_day, q.previous_run_id, v.psi, q.mean_score, q.previous_mean_score
+FROM q JOIN v USING (category, anchor_day, run_id)
+"""
