@@ -118,3 +118,14 @@ def test_evaluation_equals_row_level_areas(spark, fashion_sets, scratch):
     for w, g in zip(sorted(want, key=key), sorted(got, key=key)):
         assert key(w) == key(g) and (w["n_positive"], w["n_negative"]) == (g["n_positive"], g["n_negative"])
         assert w["roc_auc"] == pytest.approx(g["roc_auc"], abs=1e-12) and w["pr_auc"] == pytest.approx(g["pr_auc"], abs=1e-12)
+
+
+def test_unused_feature_has_zero_importance(spark, scratch):
+    rows = snapshot_rows(spark, [user_day(i, "2020-10-31", 1 if i % 4 == 0 else 0, "25-34" if i % 4 == 0 else "45-54", "F")
+                                 for i in range(600)])
+    train = rows.select("user_id", F.col("label_fashion").alias("label"), "age_range", "gender")
+    model, _ = M.gbt_train(train, params=SMALL)
+    path = f"{scratch}/model"
+    model.write().overwrite().save(path)
+    gains = {M.model_features(model)[r["feature_index"]]: r["gain"] for r in M.split_gains(spark, path).collect()}
+    assert gains.get("gender", 0.0) == 0.0 and gains["age_range"] > 0
