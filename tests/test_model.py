@@ -129,3 +129,14 @@ def test_unused_feature_has_zero_importance(spark, scratch):
     model.write().overwrite().save(path)
     gains = {M.model_features(model)[r["feature_index"]]: r["gain"] for r in M.split_gains(spark, path).collect()}
     assert gains.get("gender", 0.0) == 0.0 and gains["age_range"] > 0
+
+
+def test_few_cells_fit_equals_plain_fit(spark):
+    rows = snapshot_rows(spark, [user_day(i, "2020-10-31", 1 if i % 3 == 0 else 0, "25-34" if i % 2 else "45-54", "F")
+                                 for i in range(600)])
+    train = rows.select("user_id", F.col("label_fashion").alias("label"), "age_range", "gender")
+    collapsed, _ = M.gbt_train(train, params=SMALL)
+    plain = M.gbt_pipeline(params=SMALL).fit(train)
+    a = [r["score"] for r in M.score(collapsed, train).orderBy("user_id").collect()]
+    b = [r["score"] for r in M.score(plain, train).orderBy("user_id").collect()]
+    assert max(abs(x - y) for x, y in zip(a, b)) < 1e-12
