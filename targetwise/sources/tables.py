@@ -112,6 +112,6 @@ def resolve_categories(df: DataFrame, categories=None) -> list[str]:
     """
     if categories is None:
         return label_categories(df)
-    cats = list(categories)
+    cats = list(dict.fromkeys(categories))
     require_columns(df, [label_column(c) for c in cats], "snapshot table")
     return cats

@@ -48,3 +48,9 @@ def test_region_run_without_window_rows(spark, scratch):
     named = tr.training_run(spark, rows, ["fashion"], "2020-10-31", tr.RunLayout(scratch + "/b"), params=SMALL,
                             by_region=True, regions=["SG"]).collect()
     assert {(r["region"], r["status"]) for r in named} == {("SG", "skipped")}
+
+
+def test_repeated_categories_run_once(spark, scratch):
+    rows = snapshot_rows(spark, [user_day(i, "2020-10-31", i % 2, "a", "F") for i in range(50)])
+    out = tr.training_run(spark, rows, ["fashion", "fashion"], "2020-10-31", tr.RunLayout(scratch), params=SMALL).collect()
+    assert sorted(r["split"] for r in out) == ["test", "train", "validation"]
