@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 from zlib import crc32
 
@@ -18,57 +19,74 @@ END_ID = 2
 SWEEPS = 40
 # Second length of the three-document patterns, in this step.
 STEP = 32
-_CACHED = 400_000
+# Words whose ids a worker remembers at once; beyond that it starts anew.
+_CACHED = 1_000_000
+
+
+# Byte-level vocabularies write a byte as the character of that code if it is visible, else as one from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+
+class _Blank(Exception):
+    """A part of a text that starts with white space, so it is no word."""
+
+
+class _Words(dict):
+    """Ids of words, as little-endian 32-bit numbers, each found when first asked for.
+
+    ``blank`` stands before every word. Punctuation after a word and a single
+    line end within one always start a new token, so their sides are looked up
+    by themselves.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, blank: str, others: _Words | None = None):
+        self.tokenizer, self.model, self.blank = tokenizer, tokenizer.model, blank
+        self.others = self if others is None else others
+
+    def __missing__(self, word: str) -> bytes:
+        if self.blank and (not word or word[0].isspace()):
+            raise _Blank
+        head, line_end, tail = word.partition("\n")
+        if head and tail and not head[-1].isspace() and not tail[0].isspace():
+            return self[head] + self.others[line_end] + self.others[tail]
+        if len(self) >= _CACHED:
+            self.clear()
+        core = word.rstrip(".,;:!?")
+        if core != word and core[-1:].isalpha():
+            ids = self[core] + self.others[word[len(core):]]
+        elif word.isalpha():
+            # A word of letters is split no further, so its merges can be asked for directly.
+            letters = (self.blank + word).encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode(self.blank + word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
 
 
 class _Ids:
-    """Token ids of texts, as little-endian 32-bit numbers, remembered per word.
+    """Token ids of texts, as little-endian 32-bit numbers.
 
-    The vocabulary splits a text before every blank that a visible character
-    follows, so the parts can be looked up one by one.
+    The vocabulary starts a token at every blank that a visible character
+    follows, so the parts between such blanks can be looked up one by one.
     """
 
     def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, parts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        tokenizer = Tokenizer.from_str(vocabulary)
+        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer, self.first = tokenizer, _Words(tokenizer, "")
+        self.later = _Words(tokenizer, " ", self.first)
 
     def __call__(self, text: str) -> bytes:
         if any(s in text for s in self.special):
-            return self.encode([text])[0]
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         first, *rest = text.split(" ")
-        parts = [first]
-        for part in rest:
-            if part and not part[0].isspace():
-                parts.append(part)
-            else:
-                return self.encode([text])[0] if len(text) < 1000 else self._split(text)
-        return self._joined(parts)
-
-    def _split(self, text: str) -> bytes:
-        parts, open_part = [], None
-        for part in text.split(" "):
-            if open_part is None or part and not part[0].isspace():
-                if open_part is not None:
-                    parts.append(open_part)
-                open_part = part
-            else:
-                open_part += " " + part
-        return self._joined([*parts, open_part])
-
-    def _joined(self, parts: list[str]) -> bytes:
-        known = self.known
-        # The first part has no blank before it, so it is no key.
-        new = list({p for p in parts[1:] if p not in known})
-        if len(known) + len(new) > _CACHED:
-            known.clear()
-            new = list(set(parts[1:]))
-        if new:
-            known.update(zip(new, self.encode([" " + p for p in new])))
-        return b"".join([self.encode([parts[0]])[0], *[known[p] for p in parts[1:]]])
+        try:
+            return self.first[first] + b"".join(map(self.later.__getitem__, rest))
+        except _Blank:
+            first, *rest = re.split(r" (?=\S)", text)
+            return self.first[first] + b"".join(map(self.later.__getitem__, rest))
 
 
 @lru_cache(maxsize=1)
