@@ -25,7 +25,9 @@ PRIOR = 2.0
 COMMON = 5e-7
 _BLOCK = 1 << 20
 _WORDS = 1 << 19
-_MEMO_BITS = 20
+_GROUP = 256
+# Slots in which a worker remembers the probability of a letter after its context.
+_MEMO = 1 << 22
 END = b"\n"
 
 
@@ -126,6 +128,52 @@ def _log_p(levels: list[Level], keys: np.ndarray) -> np.ndarray:
     return found
 
 
+class _Scorer:
+    """Log probability of texts; letters met before in the same context are looked up."""
+
+    def __init__(self, levels: list[Level], depth: int):
+        self.levels, self.depth = levels, depth
+        self.keys, self.values = np.full(_MEMO, -1, np.int64), np.zeros(_MEMO)
+
+    def __call__(self, texts: list[list[bytes]]) -> np.ndarray:
+        totals, parts, owners, held = np.zeros(len(texts)), [], [], 0
+        for i, words in enumerate(texts):
+            for keys in _symbols(words, self.depth):
+                parts.append(keys)
+                owners.append(i)
+                held += len(keys)
+            if held >= _BLOCK // 4 or i == len(texts) - 1:
+                starts = np.cumsum([0, *map(len, parts[:-1])])
+                np.add.at(totals, owners, np.add.reduceat(self._look_up(np.concatenate(parts)), starts))
+                parts, owners, held = [], [], 0
+        return totals
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        slots = (keys * 0x1E3779B97F4A7C15 >> 42) & (_MEMO - 1)
+        values, miss = self.values[slots], np.flatnonzero(self.keys[slots] != keys)
+        if len(miss):
+            new, first, which = np.unique(keys[miss], return_index=True, return_inverse=True)
+            found = _log_p(self.levels, new)
+            values[miss] = found[which]
+            # Of keys that share a slot, the last one stays.
+            at, last = np.unique(slots[miss[first]][::-1], return_index=True)
+            self.keys[at], self.values[at] = new[::-1][last], found[::-1][last]
+        return values
+
+
+@dataclass
+class _Lazy:
+    """A scorer made once in each task, so that its memory is not sent there."""
+
+    levels: list[Level]
+    depth: int
+    made: _Scorer | None = None
+
+    def get(self) -> _Scorer:
+        self.made = self.made or _Scorer(self.levels, self.depth)
+        return self.made
+
+
 def _grow(
     grams: list[tuple[np.ndarray, np.ndarray]], letters: int, starts: int, gain: float = GAIN, prior: float = PRIOR
 ) -> list[Level]:
@@ -177,7 +225,8 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH) -> Dat
     words = counts.where("word is not null").select("word", "n")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     texts = words.where(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    common = {bytes(w): n for w, n in words.where(F.col("n") >= tokens * COMMON).collect()}
+    often = words.where(F.col("n") >= tokens * COMMON).toPandas()
+    common = dict(zip(map(bytes, often["word"]), np.log10(often["n"].to_numpy(float) + 0.1).tolist()))
 
     level, found = counts.where("gram is not null").select("gram", "n"), []
     letters = level.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -186,30 +235,18 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH) -> Dat
             level = level.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("gram")).agg(F.sum("n").alias("n"))
         kept = level.where(F.col("n") >= letters * FLOOR).toPandas().sort_values("gram")
         found.insert(0, (kept["gram"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)))
-    levels = _grow(found, letters, texts)
+    scorer = _Lazy(_grow(found, letters, texts), depth)
 
     @F.arrow_udf("n_tokens long, n_common long, common double, rare array<binary>, score double")
     def of(column: pa.Array) -> pa.Array:
-        logs = {w: np.log10(n + 0.1) for w, n in common.items()}
-        held = np.full(1 << _MEMO_BITS, -1, np.int64)
-        known = np.zeros(1 << _MEMO_BITS)
         rows = []
-        for text in column.cast(pa.binary()):
-            parts = (text.as_py() or b"").lower().split()
-            total = 0.0
-            for keys in _symbols(parts, depth):
-                slots = (keys * 0x9E3779B1 >> 17) & ((1 << _MEMO_BITS) - 1)
-                miss = held[slots] != keys
-                values = known[slots]
-                if miss.any():
-                    values[miss] = _log_p(levels, keys[miss])
-                    held[slots[miss]], known[slots[miss]] = keys[miss], values[miss]
-                total += values.sum()
-            parts.append(END)
-            values = [logs.get(w) for w in parts]
-            rare = [w for w, v in zip(parts, values) if v is None]
-            rows.append((len(parts), len(parts) - len(rare), float(sum(v for v in values if v is not None)), rare,
-                         total / np.log(10)))
+        for i in range(0, len(column), _GROUP):
+            texts = [(text.as_py() or b"").lower().split() for text in column[i : i + _GROUP].cast(pa.binary())]
+            for parts, log_p in zip(texts, scorer.get()(texts).tolist()):
+                parts.append(END)
+                values = list(map(common.get, parts))
+                rare = [w for w, v in zip(parts, values) if v is None]
+                rows.append((len(parts), len(parts) - len(rare), sum(filter(None, values)), rare, log_p / np.log(10)))
         kinds = [("n_tokens", pa.int64()), ("n_common", pa.int64()), ("common", pa.float64()),
                  ("rare", pa.list_(pa.binary())), ("score", pa.float64())]
         columns = list(zip(*rows)) or [()] * len(kinds)
