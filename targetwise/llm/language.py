@@ -16,6 +16,8 @@ UNKNOWN = "und"
 # Letter groups whose vectors a worker keeps at once; beyond that it starts anew.
 _CACHED = 1 << 15
 _BLOCK = 1 << 20
+# Texts of a language that are summed at once.
+_TEXTS = 500
 
 
 class _Encoder:
@@ -83,12 +85,22 @@ def learn_profiles(docs: DataFrame, dimensions: int = DIMENSIONS) -> dict[str, n
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sums = _encoder(dimensions), {}
+        encoder, sums, waiting = _encoder(dimensions), {}, {}
+
+        def add(lang: str) -> None:
+            keys, shares = (np.concatenate(x) for x in zip(*waiting.pop(lang)))
+            keys, which = np.unique(keys, return_inverse=True)
+            sums[lang] = sums.get(lang, 0) + encoder.bundle(keys, np.bincount(which, shares))
+
         for batch in batches:
             for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
                 keys, counts = encoder.triples(text.as_py())
                 if len(keys):
-                    sums[lang] = sums.get(lang, 0) + encoder.bundle(keys, counts / counts.sum())
+                    waiting.setdefault(lang, []).append((keys, counts / counts.sum()))
+                    if len(waiting[lang]) >= _TEXTS:
+                        add(lang)
+        for lang in list(waiting):
+            add(lang)
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(sums), pa.string()), pa.array([list(v) for v in sums.values()], pa.list_(pa.float64()))],
             ["lang", "profile"])
