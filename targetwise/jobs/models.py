@@ -152,12 +152,13 @@ def feature_importance_report(spark: SparkSession, data_dir: str, anchor=ANCHOR_
 
 
 def propensity_training_run(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, categories=None, params=None,
-                            seed: int = SEED, output: str | None = None) -> DataFrame:
+                            seed: int = SEED, output: str | None = None,
+                            n_days: int = WINDOW_DAYS, np_ratio: float = NP_RATIO) -> DataFrame:
     """The full job for the requested (default: active catalog) categories; returns the written summary."""
     snaps = snapshots(spark, data_dir)
     cats = list(categories) if categories is not None else _catalog_categories(spark, data_dir)
     layout = tr.RunLayout(output or fresh_output_path(spark, "propensity_training_run"))
-    return tr.training_run(spark, snaps, cats, anchor, layout, params=params, seed=seed)
+    return tr.training_run(spark, snaps, cats, anchor, layout, n_days, np_ratio, params, seed)
 
 
 def resume_training_run(spark: SparkSession, data_dir: str, output: str, anchor=ANCHOR_DAY, categories=None,
@@ -169,10 +170,12 @@ def resume_training_run(spark: SparkSession, data_dir: str, output: str, anchor=
 
 
 def per_region_training_run(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, regions=None, categories=None,
-                            params=None, seed: int = SEED, output: str | None = None) -> DataFrame:
+                            params=None, seed: int = SEED, output: str | None = None,
+                            n_days: int = WINDOW_DAYS, np_ratio: float = NP_RATIO) -> DataFrame:
     """The full job run separately for each region (default: every region with window rows)."""
     snaps = snapshots(spark, data_dir)
     cats = list(categories) if categories is not None else _catalog_categories(spark, data_dir)
     layout = tr.RunLayout(output or fresh_output_path(spark, "per_region_training_run"))
-    out = tr.training_run(spark, snaps, cats, anchor, layout, params=params, seed=seed, regions=regions, by_region=True)
+    out = tr.training_run(spark, snaps, cats, anchor, layout, n_days, np_ratio, params, seed, regions,
+                          by_region=True)
     return out.select("region", *tr.SUMMARY_COLUMNS)

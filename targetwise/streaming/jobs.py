@@ -13,6 +13,7 @@ landed, then stop; schedule them to keep tables current.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,7 +141,11 @@ def run_metrics(spark: SparkSession, source: str, state: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         part = curves.score_histogram(batch, ["run_id", "split"]).withColumn("batch_id", F.lit(batch_id))
         _replace_partitions(part, hist_path, ["batch_id"])
-        hist = batch.sparkSession.read.parquet(hist_path)
+        try:
+            hist = batch.sparkSession.read.schema(part.schema).parquet(hist_path)
+        except AnalysisException:
+            # No labelled row has come yet, so nothing is written.
+            hist = part
         touched = batch.select("run_id", "split").distinct()
         current = hist.join(touched, ["run_id", "split"], "left_semi").groupBy("run_id", "split", "score").agg(
             F.sum("p").alias("p"), F.sum("n").alias("n"))

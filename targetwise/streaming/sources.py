@@ -13,12 +13,15 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, max_files_p
 
     A table stored as one file is streamed through its folder with a file-name
     filter; a table folder (flat or partitioned) is streamed as it is, so new
-    batch files are picked up as they land.
+    batch files are picked up as they land. The path may be in any file system
+    that Spark reads.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if os.path.isdir(path):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(folder) and files.getFileStatus(folder).isDirectory():
         return reader.parquet(path)
     folder, name = os.path.split(path.rstrip("/"))
     return reader.option("pathGlobFilter", name).parquet(folder)

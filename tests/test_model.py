@@ -140,3 +140,20 @@ def test_few_cells_fit_equals_plain_fit(spark):
     a = [r["score"] for r in M.score(collapsed, train).orderBy("user_id").collect()]
     b = [r["score"] for r in M.score(plain, train).orderBy("user_id").collect()]
     assert max(abs(x - y) for x, y in zip(a, b)) < 1e-12
+
+
+@pytest.mark.parametrize("n", [79, 80, 81])
+def test_small_sets_score_like_a_plain_fit(spark, n):
+    rows = spark.createDataFrame([("young" if i < n // 2 else "old", "F", int(i < n // 2 - 3)) for i in range(n)],
+                                 "age_range string, gender string, label int")
+    model, _ = M.gbt_train(rows, params=SMALL)
+    plain = M.gbt_pipeline(params=SMALL).fit(rows)
+    values = rows.select("age_range", "gender").distinct()
+    scores = [{r["age_range"]: r["score"] for r in M.score(m, values).collect()} for m in (model, plain)]
+    assert scores[0] == pytest.approx(scores[1])
+
+
+def test_five_rows_with_five_values_fit(spark):
+    rows = spark.createDataFrame([(f"age {i}", "F", i % 2) for i in range(5)], "age_range string, gender string, label int")
+    model, n = M.gbt_train(rows, params=SMALL)
+    assert n == 5 and len({r["score"] for r in M.score(model, rows).collect()}) == 1

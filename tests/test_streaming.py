@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from targetwise.jobs import scores as score_jobs, snapshots as snap_jobs, training_sets as set_jobs
-from targetwise.sources.tables import SNAPSHOT_COLUMNS
+from targetwise.sources.tables import SCORED_SCHEMA, SNAPSHOT_COLUMNS
 from targetwise.streaming import incremental as inc
 from targetwise.streaming import jobs as S
 from tests.compare import rows
@@ -76,3 +76,21 @@ def test_partition_arrivals_match_batch(spark, sf001, scratch):
         F.min(F.when(ok, F.col("loaded_at"))).alias("first_ok_at"), F.max(F.when(ok, F.col("loaded_at"))).alias("last_ok_at"),
     ).withColumn("max_lag_days", F.datediff(F.to_date("last_ok_at"), "snapshot_date"))
     assert rows(S.read_partition_arrivals(spark, f"{scratch}/t").toPandas()) == rows(want.toPandas())
+
+
+def test_streams_read_folders_by_uri(spark, sf001, scratch):
+    table = f"{scratch}/scored_examples.parquet"
+    spark.read.parquet(f"{sf001}/scored_examples.parquet").limit(500).write.parquet(table)
+    for i, path in enumerate((table, f"file://{table}", f"{sf001}/scored_examples.parquet", f"file://{sf001}/scored_examples.parquet")):
+        S.stream_table(spark, path, SCORED_SCHEMA).writeStream.format("parquet").option(
+            "checkpointLocation", f"{scratch}/log{i}").trigger(availableNow=True).start(f"{scratch}/out{i}").awaitTermination()
+    counts = [spark.read.parquet(f"{scratch}/out{i}").count() for i in range(4)]
+    assert counts[0] == counts[1] == 500 and counts[2] == counts[3] > 500
+
+
+def test_run_metrics_start_with_unlabelled_rows(spark, sf001, scratch):
+    table = f"{scratch}/scores"
+    spark.read.parquet(f"{sf001}/scored_examples.parquet").withColumn("label", F.lit(None).cast("int")).limit(50).coalesce(1).write.parquet(table)
+    S.run_metrics(spark, table, f"{scratch}/state", f"{scratch}/log")
+    found = spark.read.parquet(f"{scratch}/state/metrics")
+    assert found.count() > 0 and found.where("n_positive + n_negative > 0").count() == 0

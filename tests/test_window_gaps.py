@@ -29,13 +29,13 @@ def test_empty_window_is_skipped(spark, scratch):
     assert all(r["n_positive"] == 0 and r["roc_auc"] is None for r in out)
 
 
-def test_unlabelled_category_is_skipped_and_others_finish(spark, scratch):
+def test_unlabelled_category_fails_and_others_finish(spark, scratch):
     rows = snapshot_rows(spark, [dict(user_day(i, "2020-10-31", i % 2, "a", "F" if i % 3 else "M"), label_sports=None)
                                  for i in range(400)])
     out = tr.training_run(spark, rows, ["fashion", "sports", "groceries"], "2020-10-31", tr.RunLayout(scratch),
                           params=SMALL).collect()
     status = {r["category"]: r["status"] for r in out}
-    assert status == {"fashion": "ok", "sports": "skipped", "groceries": "failed"}
+    assert status == {"fashion": "ok", "sports": "failed", "groceries": "failed"}
     fashion = [r for r in out if r["category"] == "fashion"]
     assert sum(r["n_positive"] for r in fashion) > 0
 
