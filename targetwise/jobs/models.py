@@ -1,9 +1,10 @@
 """Jobs that fit, save, evaluate and apply the per-category boosted-tree models.
 
 Model folders live under a run root. Jobs that only read models
-(evaluation, scoring, importance) take ``model_root``; without one they use a
-root named after their inputs and fit whatever models are missing there, so
-jobs run in the same session share one set of fits.
+(evaluation, scoring, importance) take ``model_root`` and never fit: a category
+without a complete model there is absent from their result. Without
+``model_root`` they fit under a root named after their inputs, so jobs over
+the same files share one set of fits.
 """
 
 from __future__ import annotations
@@ -22,37 +23,42 @@ from targetwise.operators.examples import example_rows
 from targetwise.operators.ranking import top_k_per_group
 from targetwise.plans import training_run as tr
 from targetwise.plans import training_sets as ts
-from targetwise.session import fresh_output_path, output_root
+from targetwise.session import fresh_output_path, new_version, output_root
 from targetwise.sources.scans import as_date
-from targetwise.sources.tables import read_table, resolve_categories, snapshots
+from targetwise.sources.tables import label_categories, read_table, resolve_categories, snapshots, source_marks
 from targetwise.functions.literals import literal_table
 
 
-def _run_root(spark, data_dir, anchor, categories, params, seed, n_days, np_ratio) -> str:
-    """A root named after the inputs, the settings and the library version."""
-    files = sorted(snapshots(spark, data_dir).inputFiles())
-    key = json.dumps([__version__, files, as_date(anchor).isoformat(), sorted(categories), params, seed, n_days, np_ratio],
-                     sort_keys=True)
+def _run_root(spark, data_dir, anchor, categories, params, seed) -> str:
+    """A root named after the window's files, the settings and the library version."""
+    a = as_date(anchor)
+    window = snapshots(spark, data_dir).where(F.col("snapshot_date").between(F.lit(ts.window_days(a, WINDOW_DAYS)[-1]), F.lit(a)))
+    key = json.dumps([__version__, source_marks(window).first()["mark"], a.isoformat(), sorted(categories), params, seed])
     return f"{output_root(spark)}/runs-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
-def _fitted(spark, data_dir, anchor, categories, params, seed, n_days=WINDOW_DAYS, np_ratio=NP_RATIO,
-            model_root=None, refit=False):
-    """Sets and fits of the pooled window; models already saved under the root are reused unless ``refit``."""
+def _fit(spark, data_dir, anchor, categories, params, seed, model_root=None, refit=False):
+    """Sets and fits of the pooled window; complete models under the root are kept unless ``refit``."""
     snaps = snapshots(spark, data_dir)
     cats = resolve_categories(snaps, categories)
     params = dict(GBT_PARAMS if params is None else params)
-    root = model_root or _run_root(spark, data_dir, anchor, cats, params, seed, n_days, np_ratio)
-    layout = tr.RunLayout(root)
-    a = as_date(anchor)
-    path = f"{layout.sets_path}/{a.isoformat()}"
-    if not refit and tr.sets_exist(spark, path):
-        # The root is named after the inputs, so sets written there are these sets.
-        sets = tr.read_sets(spark, path).where(F.col("category").isin(*cats))
-    else:
-        sets = tr.write_sets(ts.pooled_training_sets(snaps, a, n_days, cats, np_ratio, seed).sets, path, categories=cats)
-    fits = tr.fit_and_save(spark, sets, [(None, c) for c in cats], a, layout, params, seed, skip_existing=not refit)
-    return snaps, cats, layout, sets, fits
+    layout = tr.RunLayout(model_root or _run_root(spark, data_dir, anchor, cats, params, seed))
+    sets = tr.write_sets(ts.pooled_training_sets(snaps, anchor, WINDOW_DAYS, cats, NP_RATIO, seed).sets,
+                         new_version(f"{layout.sets_path}/{as_date(anchor).isoformat()}"))
+    fits = tr.fit_and_save(spark, sets, [(None, c) for c in cats], anchor, layout, params, seed, skip_existing=not refit)
+    return sets, fits
+
+
+def _saved(spark, data_dir, anchor, categories, params, seed, model_root):
+    """The pooled sets and the path of each category's complete model; fits only without a ``model_root``."""
+    if model_root is None:
+        sets, fits = _fit(spark, data_dir, anchor, categories, params, seed)
+        return sets, {r["category"]: r["model_path"] for r in fits.where(F.col("status") == "ok").collect()}
+    snaps = snapshots(spark, data_dir)
+    cats = resolve_categories(snaps, categories)
+    paths = {c: tr.RunLayout(model_root).model_path(c, anchor) for c in cats}
+    sets = ts.pooled_training_sets(snaps, anchor, WINDOW_DAYS, cats, NP_RATIO, seed).sets
+    return sets, {c: path for c, path in paths.items() if tr.model_exists(spark, path)}
 
 
 def _catalog_categories(spark, data_dir, active_only=True):
@@ -86,38 +92,31 @@ def gbt_train(spark: SparkSession, data_dir: str, category: str = "fashion", anc
 def category_model_fit_and_save(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, categories=None, params=None,
                                 seed: int = SEED, model_root: str | None = None) -> DataFrame:
     """Fit and save one model per category under ``<root>/<category>/<anchor>/model``, replacing older ones."""
-    snaps = snapshots(spark, data_dir)
-    cats = resolve_categories(snaps, categories)
-    root = model_root or _run_root(spark, data_dir, anchor, cats, dict(GBT_PARAMS if params is None else params),
-                                   seed, WINDOW_DAYS, NP_RATIO)
-    _, _, _, _, fits = _fitted(spark, data_dir, anchor, cats, params, seed, model_root=root, refit=True)
+    _, fits = _fit(spark, data_dir, anchor, categories, params, seed, model_root, refit=True)
     return fits.select("category", "anchor_day", "n_train", "n_trees", "model_path", "status")
 
 
 def split_evaluation(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, categories=None, params=None,
                      seed: int = SEED, model_root: str | None = None) -> DataFrame:
     """Class counts, ROC-AUC and PR-AUC of each category's saved model on its three splits."""
-    _, cats, _, sets, fits = _fitted(spark, data_dir, anchor, categories, params, seed, model_root=model_root)
-    areas = tr.evaluate(spark, sets, fits)
+    sets, paths = _saved(spark, data_dir, anchor, categories, params, seed, model_root)
+    fits = [(c, as_date(anchor), None, None, path, "ok") for c, path in paths.items()]
+    areas = tr.evaluate(spark, sets, literal_table(spark, fits, tr.FIT_SCHEMA))
+    if areas is None:
+        return literal_table(spark, [], "category string, split string, n_positive bigint, n_negative bigint, "
+                                        "roc_auc double, pr_auc double")
     return areas.select("category", "split", "n_positive", "n_negative", "roc_auc", "pr_auc")
 
 
 def score_users_for_targeting(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, categories=None, params=None,
                               seed: int = SEED, model_root: str | None = None) -> DataFrame:
     """Propensity score of every anchor-day user example under each category's saved model."""
-    snaps, cats, _, _, fits = _fitted(spark, data_dir, anchor, categories, params, seed, model_root=model_root)
-    day = snaps.where(F.col("snapshot_date") == F.lit(as_date(anchor)))
-    examples = example_rows(day, cats).select("category", "user_id", "label", "age_range", "gender").distinct()
-    scored = []
-    ok = fits.where(F.col("status") == "ok").collect()
-    loaded = M.load_models(r["model_path"] for r in ok)
-    for r in ok:
-        rows = examples.where(F.col("category") == r["category"])
-        scored.append(M.score_by_feature_values(loaded[r["model_path"]], rows))
-    out = scored[0]
-    for s in scored[1:]:
-        out = out.unionByName(s)
-    return out
+    _, paths = _saved(spark, data_dir, anchor, categories, params, seed, model_root)
+    day = snapshots(spark, data_dir).where(F.col("snapshot_date") == F.lit(as_date(anchor)))
+    examples = example_rows(day, sorted(paths)) if paths else example_rows(day, label_categories(day)).limit(0)
+    loaded = M.load_models(paths.values())
+    return M.score_by_feature_values({c: loaded[path] for c, path in paths.items()},
+                                     examples.select("category", "user_id", "label", "age_range", "gender").distinct())
 
 
 def target_audience_top_k(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, k: int = 1000, categories=None,
@@ -132,17 +131,14 @@ def target_audience_top_k(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY,
 def feature_importance_report(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, categories=None, params=None,
                               seed: int = SEED, model_root: str | None = None) -> DataFrame:
     """Each feature's share of the total split gain of each category's saved model."""
-    _, _, _, _, fits = _fitted(spark, data_dir, anchor, categories, params, seed, model_root=model_root)
-    parts = []
-    ok = fits.where(F.col("status") == "ok").collect()
-    loaded = M.load_models(r["model_path"] for r in ok)
-    for r in ok:
-        names = M.model_features(loaded[r["model_path"]])
-        gains = M.split_gains(spark, r["model_path"])
-        feats = literal_table(spark, [(i, f) for i, f in enumerate(names)], "feature_index int, feature string")
-        per = feats.join(gains, "feature_index", "left").select(
-            F.lit(r["category"]).alias("category"), "feature", F.coalesce("gain", F.lit(0.0)).alias("gain"))
-        parts.append(per)
+    _, paths = _saved(spark, data_dir, anchor, categories, params, seed, model_root)
+    parts = [literal_table(spark, [], "category string, feature string, gain double")]
+    loaded = M.load_models(paths.values())
+    for category, path in paths.items():
+        names = M.model_features(loaded[path])
+        feats = literal_table(spark, list(enumerate(names)), "feature_index int, feature string")
+        parts.append(feats.join(M.split_gains(spark, path), "feature_index", "left").select(
+            F.lit(category).alias("category"), "feature", F.coalesce("gain", F.lit(0.0)).alias("gain")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -64,13 +64,12 @@ def incremental_window_examples(spark: SparkSession, data_dir: str, output: str
     """The deduplicated ten-day window maintained day by day up to ``anchor``; resumes from ``output``."""
     root = _root(spark, output, "incremental_window_examples")
     snaps = snapshots(spark, data_dir)
-    inc.advance(spark, snaps, root, resolve_categories(snaps, categories), as_date(anchor), n_days)
-    return inc.read_window(spark, root)
+    return inc.advance(spark, snaps, root, resolve_categories(snaps, categories), as_date(anchor), n_days)
 
 
 def snapshot_partition_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rows of successful loads in a region/day/load-partitioned table; others quarantined with a reason."""
     root = _root(spark, output, "snapshot_partition_load")
     rows = read_table(spark, data_dir, "user_snapshots")
-    L.load_batches(rows, read_table(spark, data_dir, "snapshot_loads"), f"{root}/table", f"{root}/quarantine")
+    L.load_batches(rows, read_table(spark, data_dir, "snapshot_loads"), f"{root}/table")
     return L.read_loaded(spark, f"{root}/table")

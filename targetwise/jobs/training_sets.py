@@ -13,7 +13,7 @@ from targetwise.operators import balance as bal
 from targetwise.operators import splits as sp
 from targetwise.operators.examples import window_dedup_stats as dedup_stats
 from targetwise.plans import training_sets as ts
-from targetwise.session import fresh_output_path
+from targetwise.session import fresh_output_path, new_version
 from targetwise.sources.scans import as_date, rolling_window_scan
 from targetwise.sources.tables import resolve_categories, snapshots
 from targetwise.sources.sinks import write_partitioned
@@ -119,6 +119,8 @@ def pooled_training_sets(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY,
                          regions=None) -> DataFrame:
     """Pooled-window training sets, written partitioned by category and split.
 
+    Each run writes a new folder in ``output``, named by its time, so rows of
+    an earlier run never mix with it.
     Window days without rows are logged and skipped; a category without
     window rows yields no rows.
     """
@@ -126,10 +128,10 @@ def pooled_training_sets(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY,
     cats = resolve_categories(snaps, categories)
     ts.log_window_gaps(snaps, anchor, n_days)
     sets = ts.pooled_training_sets(snaps, anchor, n_days, cats, np_ratio, seed, regions).sets.drop("anchor_day")
-    out = output or fresh_output_path(spark, "pooled_training_sets")
+    out = new_version(output or fresh_output_path(spark, "pooled_training_sets"))
     write_partitioned(sets, out, ["category", "split"])
     schema = "user_id bigint, label int, age_range string, gender string, day date, category string, split string"
-    return spark.read.schema(schema).parquet(out).where(F.col("category").isin(*cats)).select(*ts.SET_COLUMNS)
+    return spark.read.schema(schema).parquet(out).select(*ts.SET_COLUMNS)
 
 
 def split_class_counts(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, n_days: int = WINDOW_DAYS,

@@ -131,26 +131,30 @@ def threshold_curve(rows: DataFrame, group_cols, score: str = "score", label: st
 
 
 def binned_auc(rows: DataFrame, group_cols, score: str = "score", label: str = "label", num_bins: int = 1000) -> DataFrame:
-    """Approximate areas from at most ``num_bins`` equal-width score bins per group.
+    """Approximate areas from at most ``num_bins`` (4 or more) score thresholds per group.
 
-    Two cheap aggregations: the group's score range, then counts per bin. Each
-    group has at most ``num_bins`` bins, so the running sums over bins are
-    small and bounded whatever the data volume. Scores sharing a bin count as
-    ties.
+    Half of the thresholds are percentiles of the positives' scores and half of
+    the negatives', from lowest to highest, so each step of the curves holds a
+    small share of either class however the scores are spread. Scores between
+    two thresholds count as ties. The running sums cover at most ``num_bins``
+    rows a group.
     """
+    g = list(group_cols)
+    hist = score_histogram(rows, g, score, label)
+    shares = [i / (num_bins // 2 - 1) for i in range(num_bins // 2)]
     labelled = rows.where(F.col(label).isin(0, 1))
-    rng = labelled.groupBy(*group_cols).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    joined = labelled.join(rng, list(group_cols))
-    width = F.col("_hi") - F.col("_lo")
-    bin_ = F.when(width > 0, F.least(F.lit(num_bins - 1),
-                                      F.floor((F.col(score) - F.col("_lo")) / width * num_bins).cast("int"))).otherwise(F.lit(0))
-    hist = joined.groupBy(*group_cols, bin_.alias("score")).agg(
-        F.count(F.when(F.col(label) == 1, 1)).alias("p"), F.count(F.when(F.col(label) == 0, 1)).alias("n"))
-    order = Window.partitionBy(*group_cols).orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*group_cols)
-    cum = hist.select("*", F.sum("p").over(order).alias("cum_p"), F.sum("n").over(order).alias("cum_n"),
-                      F.sum("p").over(whole).alias("total_p"), F.sum("n").over(whole).alias("total_n"))
-    return areas_from_cumulative(cum, group_cols)
+    of_class = [F.percentile_approx(F.when(F.col(label) == value, F.col(score)), shares, 10 * num_bins) for value in (0, 1)]
+    cuts = labelled.groupBy(*g).agg(
+        F.array_sort(F.array_distinct(F.concat(*[F.coalesce(c, F.array().cast("array<double>")) for c in of_class]))).alias("_cuts"))
+    # Halving steps find the last threshold at or below a score.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(num_bins.bit_length()))])
+    place = F.aggregate(steps, F.lit(-1), lambda at, step: F.when(
+        F.get("_cuts", at + step) <= F.col("score"), at + step).otherwise(at))
+    binned = hist.join(cuts, _null_safe_on(hist, cuts, g)).select(*[hist[c] for c in g], place.alias("score"), "p", "n")
+    bins = binned.groupBy(*g, "score").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
+    order = Window.partitionBy(*g).orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    cum = bins.select("*", F.sum("p").over(order).alias("cum_p"), F.sum("n").over(order).alias("cum_n"))
+    return areas_from_cumulative(cum, g)
 
 
 def feature_score_histogram(rows: DataFrame, categories, features) -> DataFrame:

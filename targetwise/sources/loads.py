@@ -1,12 +1,14 @@
 """Loading delivered snapshot batches into the partitioned snapshot table.
 
-Rows carry the ``load_id`` of the batch that wrote them. Only rows of loads
-recorded with status 'ok' enter the table; rows of failed or unknown loads go
-to a quarantine table with the reason. The table is partitioned
-``region=/snapshot_date=/load_id=``, and each write replaces exactly the load
-folders it delivers (dynamic partition overwrite): a re-delivered load
-replaces its own rows and nothing else, late batches of the same day stay,
-and a replayed write leaves the same table.
+Rows carry the ``load_id`` of the batch that wrote them. All delivered rows are
+kept in one table, partitioned ``region=/snapshot_date=/load_id=``, with the
+``reason`` for which a failed or unknown load is in quarantine, NULL for an ok
+one. Each write replaces exactly the load folders it delivers (dynamic
+partition overwrite): a re-delivered load replaces its own rows and nothing
+else, late batches of the same day stay, and a load whose status has changed
+is never both loaded and in quarantine. ``read_loaded`` and
+``read_quarantine`` read the two sides; a file holds one side only, so Parquet
+statistics skip the other.
 
 The load table is joined by ``load_id`` after a semi-join filter of the
 rows: adaptive execution broadcasts it when its runtime size allows and
@@ -38,27 +40,29 @@ def conform(rows: DataFrame) -> DataFrame:
 
 
 def classify(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    """Rows with ``_reason``: NULL for rows of ok loads, else why they are quarantined."""
+    """Rows with ``reason``: NULL for rows of ok loads, else why they are quarantined."""
     status = loads.select("load_id", "status")
     j = rows.join(status, "load_id", "left")
     reason = F.when(F.col("status") == "ok", F.lit(None).cast("string")).when(
         F.col("status").isNull(), REASON_UNKNOWN).otherwise(REASON_FAILED)
-    return j.select(*SNAPSHOT_COLUMNS, reason.alias("_reason"))
+    return j.select(*SNAPSHOT_COLUMNS, reason.alias("reason"))
 
 
-def load_batches(rows: DataFrame, loads: DataFrame, table: str, quarantine: str) -> None:
-    """Write delivered rows into ``table`` and quarantine the rest, replacing only delivered loads."""
-    classified = classify(conform(rows), loads)
-    good = classified.where(F.col("_reason").isNull()).drop("_reason")
-    bad = classified.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    write_partitioned(good, table, PARTITIONS)
-    write_partitioned(bad, quarantine, ["reason", "load_id"])
+def load_batches(rows: DataFrame, loads: DataFrame, table: str) -> None:
+    """Write delivered rows into ``table``, replacing only delivered loads."""
+    write_partitioned(classify(conform(rows), loads), table, PARTITIONS)
+
+
+def _read(spark: SparkSession, table: str) -> DataFrame:
+    schema = T.StructType(SNAPSHOT_SCHEMA.fields + [T.StructField("reason", T.StringType())])
+    return spark.read.schema(schema).parquet(table)
 
 
 def read_loaded(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(table).select(*SNAPSHOT_COLUMNS)
+    """Rows of ok loads."""
+    return _read(spark, table).where(F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS)
 
 
-def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    schema = T.StructType(SNAPSHOT_SCHEMA.fields + [T.StructField("reason", T.StringType())])
-    return spark.read.schema(schema).parquet(quarantine)
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """Rows of failed and unknown loads, with the reason."""
+    return _read(spark, table).where(F.col("reason").isNotNull()).select(*SNAPSHOT_COLUMNS, "reason")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from targetwise.defaults import LABEL_PREFIX
@@ -78,10 +79,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Read a snapshot table, flat or partitioned by region and day.
 
-    Partition columns are returned in the table's own column order, so both
-    layouts look alike to the operators.
+    Files of different days may hold different label columns; a column absent
+    from a file reads as NULL there. Partition columns are returned in the
+    table's own column order, so both layouts look alike to the operators.
     """
-    df = spark.read.option("basePath", path).parquet(path) if os.path.isdir(path) else spark.read.parquet(path)
+    df = spark.read.option("mergeSchema", "true").parquet(path)
     ordered = [c for c in SNAPSHOT_COLUMNS if c in df.columns] + [c for c in df.columns if c not in SNAPSHOT_COLUMNS]
     return df.select(*ordered)
 
@@ -90,6 +92,15 @@ def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshots(spark, table_path(data_dir, "user_snapshots"))
 
 
+def source_marks(rows: DataFrame, *by: str) -> DataFrame:
+    """A number per value of ``by`` that changes when files with its rows are added, replaced or removed.
+
+    ``rows`` must come straight from files. Only ``by`` and the columns of its filters are read.
+    """
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return rows.select(*by, file.alias("file")).distinct().groupBy(*by).agg(F.bit_xor("file").alias("mark"))
+
+
 def label_column(category: str) -> str:
     return f"{LABEL_PREFIX}{category}"
 

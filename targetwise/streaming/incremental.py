@@ -1,93 +1,76 @@
 """The deduplicated example window, maintained day by day.
 
 Each landed day is reduced once to its daily examples (per category and
-example key: that day's row count); the window table for anchor ``d`` is the
-combination of the ten daily reductions ``d-9 .. d`` (latest day, summed row
-count), so advancing the anchor reads ten small daily tables rather than ten
-days of raw rows, and examples seen only on days that left the window vanish.
+example key: that day's row count). The window of an anchor combines the daily
+reductions of its days (latest day, summed row count), so advancing the anchor
+reads small daily tables rather than ten days of raw rows, and examples seen
+only on days that left the window vanish.
 
 State folder layout:
 
-- ``daily/day=YYYY-MM-DD``: one reduction per processed day;
-- ``window/anchor=YYYY-MM-DD``: the maintained table as of each completed
-  anchor; the newest one is the current table;
-- ``progress``: one marker row per completed step, appended after its
-  window, so a restart resumes after the newest marker and never skips or
-  repeats a day. Nothing is deleted; old windows can be pruned by retention.
+- ``daily/day=YYYY-MM-DD/mark=N``: one reduction per day and state of its
+  source files. A day that lands late, or gets late rows, has a new mark and is
+  reduced again; its older reductions are no longer read;
+- ``progress``: one row per finished reduction, appended after it, so a
+  restart redoes only what is unfinished.
+
+Nothing is deleted; old reductions can be pruned by retention.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from targetwise.defaults import WINDOW_DAYS
+from targetwise.functions.literals import literal_table
 from targetwise.operators.examples import EXAMPLE_KEY, example_rows
 from targetwise.sources.sinks import write_partitioned
+from targetwise.sources.tables import source_marks
 
-log = logging.getLogger(__name__)
-
-DAILY_SCHEMA = ("category string, user_id bigint, label int, age_range string, gender string, n_rows bigint, day date")
-WINDOW_COLUMNS = [*EXAMPLE_KEY, "day", "n_rows"]
+MARK_SCHEMA = "day date, mark bigint"
+DAILY_SCHEMA = ("category string, user_id bigint, label int, age_range string, gender string, n_rows bigint, "
+                + MARK_SCHEMA)
 
 
-def last_completed_day(spark: SparkSession, state: str) -> dt.date | None:
+def finished(spark: SparkSession, state: str) -> DataFrame:
+    """Days reduced so far, with the marks of their source files."""
     try:
-        row = spark.read.schema("last_day date").parquet(f"{state}/progress").agg(F.max("last_day")).first()
+        return spark.read.schema(MARK_SCHEMA).parquet(f"{state}/progress")
     except AnalysisException:
-        return None
-    return row[0] if row else None
-
-
-def _daily_reductions(snapshots: DataFrame, days, categories) -> DataFrame:
-    rows = snapshots.where(F.col("snapshot_date").isin(*[F.lit(d) for d in days]))
-    return example_rows(rows, categories).groupBy(*EXAMPLE_KEY, F.col("snapshot_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_rows"))
+        return literal_table(spark, [], MARK_SCHEMA)
 
 
-def window_from_daily(spark: SparkSession, state: str, anchor: dt.date, n_days: int = WINDOW_DAYS) -> DataFrame:
-    daily = spark.read.schema(DAILY_SCHEMA).parquet(f"{state}/daily")
-    first = anchor - dt.timedelta(days=n_days - 1)
-    in_window = daily.where(F.col("day").between(F.lit(first), F.lit(anchor)))
-    return in_window.groupBy(*EXAMPLE_KEY).agg(F.max("day").alias("day"), F.sum("n_rows").cast("bigint").alias("n_rows"))
+def last_completed_day(spark: SparkSession, state: str) -> dt.date | None:
+    return finished(spark, state).agg(F.max("day")).first()[0]
 
 
-def advance(spark: SparkSession, snapshots: DataFrame, state: str, categories, until=None,
-            n_days: int = WINDOW_DAYS, one_day_per_step: bool = False) -> dt.date | None:
-    """Process every landed day after the last completed one, up to ``until``, in date order.
+def advance(spark: SparkSession, snapshots: DataFrame, state: str, categories, anchor: dt.date,
+            n_days: int = WINDOW_DAYS) -> DataFrame:
+    """Reduce the days of ``anchor``'s window that are new or changed; return the window's examples.
 
-    Days that landed together are reduced in one job (one partition each) and
-    the window is rebuilt once for the newest of them; ``one_day_per_step``
-    instead rebuilds the window after every day. Either way the progress
-    marker is written last, so an interrupted step is simply redone.
+    ``snapshots`` must be read from files. Days outside the window are not read.
     """
-    done = last_completed_day(spark, state)
-    days = snapshots.select("snapshot_date").distinct()
-    if done is not None:
-        days = days.where(F.col("snapshot_date") > F.lit(done))
-    if until is not None:
-        days = days.where(F.col("snapshot_date") <= F.lit(until))
-    # One row per landed day: a short list of dates drives the steps.
-    pending = sorted(r["snapshot_date"] for r in days.collect())
-    steps = [[d] for d in pending] if one_day_per_step else ([pending] if pending else [])
-    for step in steps:
-        write_partitioned(_daily_reductions(snapshots, step, categories), f"{state}/daily", ["day"])
-        anchor = step[-1]
-        window = window_from_daily(spark, state, anchor, n_days).withColumn("anchor", F.lit(anchor))
-        write_partitioned(window, f"{state}/window", ["anchor"])
-        spark.createDataFrame([(anchor,)], "last_day date").coalesce(1).write.mode("append").parquet(f"{state}/progress")
-        done = anchor
-    return done
-
-
-def read_window(spark: SparkSession, state: str, anchor=None) -> DataFrame:
-    """The maintained table as of ``anchor`` (default: the last completed day)."""
-    anchor = anchor or last_completed_day(spark, state)
-    schema = ("category string, user_id bigint, label int, age_range string, gender string, day date, n_rows bigint, "
-              "anchor date")
-    df = spark.read.schema(schema).parquet(f"{state}/window")
-    return df.where(F.col("anchor") == F.lit(anchor)).select(*WINDOW_COLUMNS)
+    first = anchor - dt.timedelta(days=n_days - 1)
+    rows = snapshots.where(F.col("snapshot_date").between(F.lit(first), F.lit(anchor)))
+    # The reductions also depend on the categories. At most n_days rows are collected.
+    mark = F.xxhash64("mark", F.lit(",".join(sorted(categories))))
+    current = [tuple(r) for r in source_marks(rows, "snapshot_date").select("snapshot_date", mark).collect()]
+    marks = literal_table(spark, current, MARK_SCHEMA)
+    pending = [tuple(r) for r in marks.join(finished(spark, state), ["day", "mark"], "left_anti").collect()]
+    if pending:
+        changed = rows.where(F.col("snapshot_date").isin([day for day, _ in pending]))
+        daily = example_rows(changed, categories).groupBy(*EXAMPLE_KEY, F.col("snapshot_date").alias("day")).agg(
+            F.count(F.lit(1)).alias("n_rows"))
+        write_partitioned(daily.join(F.broadcast(marks), "day"), f"{state}/daily", ["day", "mark"])
+        literal_table(spark, pending, MARK_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state}/progress")
+    try:
+        reduced = spark.read.schema(DAILY_SCHEMA).parquet(f"{state}/daily")
+    except AnalysisException:
+        # No day has ever had a row.
+        reduced = literal_table(spark, [], DAILY_SCHEMA)
+    return reduced.join(F.broadcast(marks), ["day", "mark"], "left_semi").groupBy(*EXAMPLE_KEY).agg(
+        F.max("day").alias("day"), F.sum("n_rows").cast("bigint").alias("n_rows"))

@@ -97,6 +97,21 @@ def test_binned_areas_close_to_exact(spark, sf001):
                 assert abs(r[col] - e[col]) <= 0.02 * abs(e[col])
 
 
+@pytest.mark.parametrize("pairs", [
+    # Nearly all scores in a sliver below one outlier.
+    [(i / 1e7, int(i >= 4990)) for i in range(5000)] + [(1.0, 0)],
+    # Heavy ties.
+    [((i % 7) / 10, int(i % 11 < i % 7)) for i in range(5000)],
+    # Few positives, all on top.
+    [(i / 5000, int(i >= 4997)) for i in range(5000)],
+])
+def test_binned_areas_hold_for_uneven_scores(spark, pairs):
+    exact = curves.grouped_auc(frame(spark, pairs), ["g"]).first()
+    found = curves.binned_auc(frame(spark, pairs), ["g"]).first()
+    assert found["roc_auc"] == pytest.approx(exact["roc_auc"], rel=0.02)
+    assert found["pr_auc"] == pytest.approx(exact["pr_auc"], rel=0.02)
+
+
 def test_decile_lift_against_brute_force(spark):
     rng = random.Random(11)
     pairs = [(round(rng.random(), 2), int(rng.random() < 0.2 + 0.5 * (i % 3 == 0))) for i in range(997)]

@@ -21,21 +21,30 @@ def _loads(spark):
 def test_quarantine_and_redelivery(spark, scratch):
     first = snapshot_rows(spark, [user_day(i, "2020-10-31", 1, "a", "F", load_id=lid) for i, lid in
                                   ((1, 1), (2, 1), (3, 2), (4, 9), (5, 3))])
-    table, quarantine = f"{scratch}/t", f"{scratch}/q"
-    L.load_batches(first, _loads(spark), table, quarantine)
+    table = f"{scratch}/t"
+    L.load_batches(first, _loads(spark), table)
     assert sorted(r["user_id"] for r in L.read_loaded(spark, table).collect()) == [1, 2, 5]
-    reasons = {r["user_id"]: r["reason"] for r in L.read_quarantine(spark, quarantine).collect()}
+    reasons = {r["user_id"]: r["reason"] for r in L.read_quarantine(spark, table).collect()}
     assert reasons == {3: L.REASON_FAILED, 4: L.REASON_UNKNOWN}
     again = snapshot_rows(spark, [user_day(6, "2020-10-31", 0, "b", "M", load_id=1)])
-    L.load_batches(again, _loads(spark), table, quarantine)
-    L.load_batches(again, _loads(spark), table, quarantine)
+    L.load_batches(again, _loads(spark), table)
+    L.load_batches(again, _loads(spark), table)
     assert sorted(r["user_id"] for r in L.read_loaded(spark, table).collect()) == [5, 6]
 
 
+def test_changed_status_moves_a_load(spark, scratch):
+    rows = snapshot_rows(spark, [user_day(i, "2020-10-31", 1, load_id=i) for i in (1, 2, 3)])
+    L.load_batches(rows, _loads(spark), scratch)
+    swapped = _loads(spark).withColumn("status", F.expr("CASE load_id WHEN 1 THEN 'failed' ELSE 'ok' END"))
+    L.load_batches(rows.where("load_id < 3"), swapped, scratch)
+    assert sorted(r["user_id"] for r in L.read_loaded(spark, scratch).collect()) == [2, 3]
+    assert [r["user_id"] for r in L.read_quarantine(spark, scratch).collect()] == [1]
+
+
 def test_missing_required_column_fails(spark, scratch):
     rows = snapshot_rows(spark, [user_day(1, "2020-10-31", 1)]).drop("load_id")
     with pytest.raises(ValueError):
-        L.load_batches(rows, _loads(spark), f"{scratch}/t", f"{scratch}/q")
+        L.load_batches(rows, _loads(spark), f"{scratch}/t")
 
 
 def test_table_job_keeps_ok_rows(spark, sf001, scratch):

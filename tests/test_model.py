@@ -101,9 +101,12 @@ def test_top_k_is_exact(spark, sf001):
 
 def test_scoring_by_feature_values_equals_row_scoring(spark, fashion_sets):
     model, _ = M.gbt_train(fashion_sets.where(F.col("split") == "train"), params=SMALL)
-    rows = fashion_sets.select("user_id", "label", "age_range", "gender", "split")
+    # Made-up profile values that never occur in training.
+    odd = spark.createDataFrame([("fashion", 1, 0, None, "never-seen", "test"), ("fashion", 2, 1, "??", "F", "test")],
+                                "category string, user_id bigint, label int, age_range string, gender string, split string")
+    rows = fashion_sets.select(*odd.columns).unionByName(odd)
     a = M.score(model, rows).orderBy("user_id", "label", "age_range", "gender", "split").toPandas()
-    b = M.score_by_feature_values(model, rows).orderBy("user_id", "label", "age_range", "gender", "split").toPandas()
+    b = M.score_by_feature_values({"fashion": model}, rows).orderBy("user_id", "label", "age_range", "gender", "split").toPandas()
     assert list(a.columns) == list(b.columns) and len(a) == len(b)
     assert (a["score"] - b["score"]).abs().max() == 0
 
@@ -157,3 +160,33 @@ def test_five_rows_with_five_values_fit(spark):
     rows = spark.createDataFrame([(f"age {i}", "F", i % 2) for i in range(5)], "age_range string, gender string, label int")
     model, n = M.gbt_train(rows, params=SMALL)
     assert n == 5 and len({r["score"] for r in M.score(model, rows).collect()}) == 1
+
+
+def test_only_complete_saved_models_are_read(spark, sf001, scratch):
+    readers = (jobs.score_users_for_targeting, jobs.target_audience_top_k, jobs.split_evaluation, jobs.feature_importance_report)
+    for read in readers:
+        assert read(spark, sf001, params=SMALL, model_root=f"{scratch}/none").count() == 0
+    jobs.category_model_fit_and_save(spark, sf001, categories=["beauty", "fashion"], params=SMALL, model_root=scratch)
+    half = tr.RunLayout(scratch).model_path("home_living", "2020-10-31")
+    PipelineModel.load(tr.RunLayout(scratch).model_path("beauty", "2020-10-31")).write().save(half)
+    for read in readers:
+        found = read(spark, sf001, params=SMALL, model_root=scratch).select("category").distinct().collect()
+        assert {r["category"] for r in found} == {"beauty", "fashion"}
+
+
+def test_replaced_snapshots_get_new_models(spark, sf001, scratch):
+    table = f"{scratch}/user_snapshots.parquet"
+    week = snapshots(spark, sf001).where("snapshot_date > '2020-10-24'").coalesce(1)
+    means = []
+    for label in ("label_fashion", "1 - label_fashion"):
+        week.withColumn("label_fashion", F.expr(label)).write.mode("overwrite").parquet(table)
+        scored = jobs.score_users_for_targeting(spark, scratch, categories=["fashion"], params=SMALL)
+        means.append(scored.agg(F.avg("score")).first()[0])
+    assert abs(means[0] - means[1]) > 0.01
+
+
+def test_scoring_reads_the_snapshots_once(spark, sf001, scratch):
+    jobs.category_model_fit_and_save(spark, sf001, categories=["beauty", "fashion"], params=SMALL, model_root=scratch)
+    scored = jobs.score_users_for_targeting(spark, sf001, params=SMALL, model_root=scratch)
+    plan = scored._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1

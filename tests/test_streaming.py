@@ -8,6 +8,7 @@ from targetwise.jobs import scores as score_jobs, snapshots as snap_jobs, traini
 from targetwise.sources.tables import SCORED_SCHEMA, SNAPSHOT_COLUMNS
 from targetwise.streaming import incremental as inc
 from targetwise.streaming import jobs as S
+from tests.builders import snapshot_rows, user_day
 from tests.compare import rows
 
 
@@ -56,11 +57,35 @@ def test_run_metrics_match_batch(spark, sf001, scratch):
 def test_incremental_window_resumes(spark, sf001, scratch):
     snaps = spark.read.parquet(f"{sf001}/user_snapshots.parquet")
     cats = ["beauty", "electronics", "fashion", "home_living", "sports"]
-    assert inc.advance(spark, snaps, scratch, cats, dt.date(2020, 10, 25)) == dt.date(2020, 10, 25)
+    inc.advance(spark, snaps, scratch, cats, dt.date(2020, 10, 25))
     assert inc.last_completed_day(spark, scratch) == dt.date(2020, 10, 25)
-    inc.advance(spark, snaps, scratch, cats, dt.date(2020, 10, 31), one_day_per_step=True)
+    got = inc.advance(spark, snaps, scratch, cats, dt.date(2020, 10, 31))
     want = set_jobs.window_dedup(spark, sf001)
-    assert rows(inc.read_window(spark, scratch).toPandas()) == rows(want.toPandas())
+    assert rows(got.toPandas()) == rows(want.toPandas())
+    finished = inc.finished(spark, scratch)
+    inc.advance(spark, snaps, scratch, cats, dt.date(2020, 10, 31))
+    assert inc.finished(spark, scratch).count() == finished.distinct().count()
+
+
+def test_incremental_window_follows_late_rows(spark, scratch):
+    table, state = f"{scratch}/table", f"{scratch}/state"
+
+    def users(anchor):
+        found = inc.advance(spark, spark.read.parquet(table), state, ["fashion"], dt.date.fromisoformat(anchor), 3)
+        return sorted((r["user_id"], r["day"].day, r["n_rows"]) for r in found.collect())
+
+    def land(*user_days):
+        snapshot_rows(spark, [user_day(u, d, 1) for u, d in user_days]).coalesce(1).write.mode("append").partitionBy(
+            "snapshot_date").parquet(table)
+
+    land((1, "2020-10-27"), (2, "2020-10-28"), (3, "2020-10-30"))
+    assert users("2020-10-30") == [(2, 28, 1), (3, 30, 1)]
+    assert inc.finished(spark, state).count() == 2
+    land((4, "2020-10-29"), (2, "2020-10-28"))
+    assert users("2020-10-30") == [(2, 28, 2), (3, 30, 1), (4, 29, 1)]
+    assert users("2020-10-31") == [(3, 30, 1), (4, 29, 1)]
+    assert users("2020-10-28") == [(1, 27, 1), (2, 28, 2)]
+    assert users("2020-11-20") == []
 
 
 def test_partition_arrivals_match_batch(spark, sf001, scratch):

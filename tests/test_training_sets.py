@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from targetwise.jobs import training_sets as jobs
 from targetwise.plans import training_sets as ts
 from targetwise.sources.tables import snapshots
 from tests.builders import snapshot_rows, user_day
@@ -113,3 +114,11 @@ def test_legacy_repeats_draw_independently(spark):
 def test_strided_days():
     days = ts.window_days("2020-03-01", 3, 3)
     assert [d.isoformat() for d in days] == ["2020-03-01", "2020-02-27", "2020-02-24"]
+
+
+def test_rerun_keeps_nothing_of_the_run_before(spark, scratch):
+    table, output = f"{scratch}/user_snapshots.parquet", f"{scratch}/sets"
+    for label, empty in ((1, False), (None, True)):
+        snapshot_rows(spark, [user_day(i, "2020-10-31", label, "a", "F") for i in range(200)]).write.mode("overwrite").parquet(table)
+        found = jobs.pooled_training_sets(spark, scratch, categories=["fashion"], output=output)
+        assert (found.where("split <> 'test'").count() == 0) == empty
