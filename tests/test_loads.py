@@ -54,3 +54,13 @@ def test_table_job_keeps_ok_rows(spark, sf001, scratch):
     ok = spark.read.parquet(f"{sf001}/user_snapshots.parquet").join(
         loads.where(F.col("status") == "ok").select("load_id"), "load_id", "left_semi")
     assert out.count() == ok.count()
+
+
+def test_label_columns_of_all_days_are_read(spark, scratch):
+    from targetwise.sources.tables import label_categories, read_snapshots
+    for day, columns in (("2020-10-30", ["label_fashion"]), ("2020-10-31", ["label_fashion", "label_sports"])):
+        rows = snapshot_rows(spark, [dict(user_day(1, day, 1), label_sports=0)])
+        rows.select("user_id", "region", "snapshot_date", *columns).write.mode("append").parquet(scratch)
+    found = read_snapshots(spark, scratch)
+    assert label_categories(found) == ["fashion", "sports"]
+    assert [r["label_sports"] for r in found.orderBy("snapshot_date").collect()] == [None, 0]
