@@ -93,10 +93,9 @@ def plan_mix(
         "mix_source": F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")),
     })
     block = ["mix_source", "mix_block"]
-    blocks = sized.groupBy(*block).agg(F.first("source").alias("source"), F.sum("size").alias("words"))
+    blocks = sized.groupBy(*block, "source").agg(F.sum("size").alias("words"))
     per_source = source_targets(
-        blocks.groupBy("mix_source").agg(F.first("source").alias("source"), F.sum("words").alias("source_size"))
-        .drop("mix_source"), weights, max_repeats)
+        blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_repeats)
     named = per_source.withColumn("mix_source", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))).drop("source")
     earlier = Window.partitionBy("mix_source").orderBy("mix_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.select(*block, F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("mix_before")).join(
