@@ -27,7 +27,7 @@ class _Encoder:
         self.dimensions = dimensions
         self.letters: dict[int, np.ndarray] = {}
         self.rows: dict[int, int] = {}
-        self.table = np.empty((1024, dimensions), np.float32)
+        self.table = np.empty((1024, dimensions), np.int8)
         self.lower = np.zeros(0x110000, np.int64)
         for code in range(0x110000):
             if (char := chr(code)).isalpha():
@@ -36,7 +36,7 @@ class _Encoder:
     def letter(self, code: int) -> np.ndarray:
         if code not in self.letters:
             signs = np.random.default_rng([SEED, code]).integers(0, 2, self.dimensions)
-            self.letters[code] = (2 * signs - 1).astype(np.float32)
+            self.letters[code] = (2 * signs - 1).astype(np.int8)
         return self.letters[code]
 
     def triples(self, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +55,7 @@ class _Encoder:
         total = np.zeros(self.dimensions)
         for i in range(0, len(keys), 4096):
             places = self._places(keys[i : i + 4096].tolist())
-            total += counts[i : i + 4096].astype(np.float32) @ self.table[places]
+            total += counts[i : i + 4096].astype(np.float32) @ self.table[places].astype(np.float32)
         return total
 
     def _places(self, keys: list[int]) -> list[int]:

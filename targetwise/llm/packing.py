@@ -20,7 +20,7 @@ SWEEPS = 40
 # Second length of the three-document patterns, in this step.
 STEP = 32
 # Words whose ids a worker remembers at once; beyond that it starts anew.
-_CACHED = 1_000_000
+_CACHED = 1 << 19
 
 
 # Byte-level vocabularies write a byte as the character of that code if it is visible, else as one from 256 on.
