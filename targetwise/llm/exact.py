@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from targetwise.llm.batches import short_batches
 from targetwise.session import checkpoint
 
 SHARD_KEYS = 50_000
@@ -98,7 +99,8 @@ def exact_duplicates(docs: DataFrame, history: DataFrame | None = None) -> DataF
     id is repeated, every row that carries the largest id is ``kept``. A group
     whose ids are all null keeps its rows. Other columns are ignored.
     """
-    rows = checkpoint(digests(docs))
+    with short_batches(docs.sparkSession):
+        rows = checkpoint(digests(docs))
     seen = checkpoint(catalog(rows, history))
     shards = seen.count() // SHARD_KEYS + 1
     table = checkpoint(perfect_hash(seen, shards))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from targetwise.llm.batches import short_batches
 from targetwise.session import checkpoint
 
 CAPACITY = 1024
@@ -188,7 +189,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int
     A null text counts as empty: a piece of one end token. Repeated rows are
     packed each. Other columns are ignored.
     """
-    pieces = checkpoint(tokenized_pieces(docs, tokenizer, capacity, end_id).withColumn("part", F.spark_partition_id()))
+    with short_batches(docs.sparkSession):
+        pieces = checkpoint(tokenized_pieces(docs, tokenizer, capacity, end_id).withColumn("part", F.spark_partition_id()))
     sizes = checkpoint(pieces.groupBy("length", "part").agg(F.count("*").alias("n")))
     histogram = np.zeros(capacity + 1, np.int64)
     for length, n in sizes.groupBy("length").agg(F.sum("n")).collect():

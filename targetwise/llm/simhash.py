@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from targetwise.llm.batches import short_batches
 from targetwise.llm.components import connected_components
 from targetwise.session import checkpoint
 
@@ -142,7 +143,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int =
     rows stay repeated. Ids may be null; a group without any id has a null
     ``component_id``. Other columns are ignored.
     """
-    rows = checkpoint(fingerprints(docs, words))
+    with short_batches(docs.sparkSession):
+        rows = checkpoint(fingerprints(docs, words))
     distinct = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     keyed = distinct.select("fp", _ball_keys(distance).alias("k")).select("k.part", "k.value", "fp")
     links = (
