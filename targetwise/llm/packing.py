@@ -22,7 +22,8 @@ SWEEPS = 40
 STEP = 32
 # Words whose ids a worker remembers at once; beyond that it starts anew.
 _CACHED = 1 << 19
-
+# A single line end between visible characters.
+_LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 
 # Byte-level vocabularies write a byte as the character of that code if it is visible, else as one from 256 on.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -48,9 +49,10 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if self.blank and (not word or word[0].isspace()):
             raise _Blank
-        head, line_end, tail = word.partition("\n")
-        if head and tail and not head[-1].isspace() and not tail[0].isspace():
-            return self[head] + self.others[line_end] + self.others[tail]
+        if "\n" in word:
+            head, *lines = _LINE_END.split(word)
+            if lines:
+                return self.others["\n"].join([self[head], *map(self.others.__getitem__, lines)])
         if len(self) >= _CACHED:
             self.clear()
         core = word.rstrip(".,;:!?")
