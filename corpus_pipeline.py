@@ -19,8 +19,14 @@ from targetwise.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language; those without a letter have none."""
-    found = language.identify(docs, language.learn_profiles(docs))
+    """Keep documents in a language; those without a letter have none.
+
+    Without any labelled document no language can be learned, so every document with a letter stays.
+    """
+    profiles = language.learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, profiles)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
