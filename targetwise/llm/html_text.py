@@ -28,46 +28,73 @@ CLOSES = {
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
 }
-# Elements, roles and words of class and id that mark what is not the page's own text.
-NOISE_TAGS = frozenset("head nav footer aside form button select dialog menu search".split()) | RAW
+# Elements, roles and names of class and id that mark what is not the page's own text.
+NOISE_TAGS = frozenset("head nav footer aside button select dialog menu search".split()) | RAW
 NOISE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog form menu menubar".split())
 NOISE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted promotion "
     "related reply replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split())
+NOISE_NAMES = frozenset(
+    "related-posts share-buttons site-footer site-header site-navigation main-navigation comment-list comments-area".split())
 ARTICLES = frozenset(("article", "main"))
 _MARKS = re.compile(r"[.,;:!?、。，！？،؟।]")
 
 
-def _is_noise(tag: str, attributes: str, within: bool) -> bool:
+def _is_noise(tag: str, attributes: str, within: bool) -> bool | None:
+    """Whether an element is noise; None if only its name or a form says so, which what it holds can refute.
+
+    A name counts if it is listed or made of noise words alone: ``cookie-notice`` does, ``has-sidebar`` does not.
+    """
     if tag in NOISE_TAGS or tag == "header" and not within:
         return True
-    if not attributes.strip():
-        return False
+    named = tag == "form"
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in NOISE_ROLES:
             return True
-        if name in ("class", "id") and tag not in ("html", "body") and NOISE_WORDS.intersection(re.split(r"[\s_-]+", value)):
-            return True
-    return False
+        if name in ("class", "id") and tag not in ("html", "body"):
+            named |= any(n in NOISE_NAMES or NOISE_WORDS.issuperset(re.split("[_-]+", n)) for n in value.split())
+    return None if named else False
+
+
+def _without_noise(found: list[tuple[tuple[str, ...], str, tuple[tuple[int, str, int], ...]]]) -> list[tuple[tuple[str, ...], str]]:
+    """Drop the blocks in elements that may be noise, unless those hold the page's own text.
+
+    They do if they hold a main element. If no article stands outside of them,
+    so do those with an article or most of the text; a form with most of the
+    text always does.
+    """
+    total = sum(len(words) for _, words, _ in found)
+    article = any(not doubts and ARTICLES.intersection(path) for path, _, doubts in found)
+    sizes, held = defaultdict(int), defaultdict(set)
+    for path, words, doubts in found:
+        for element in doubts:
+            sizes[element] += len(words)
+            held[element].update(ARTICLES.intersection(path[element[2]:]))
+    own = {e for e in sizes if "main" in held[e] or 2 * sizes[e] > total and (e[1] == "form" or not article) or held[e] and not article}
+    return [(path, words) for path, words, doubts in found if own.issuperset(doubts)]
 
 
 def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """Tag path and text of each block that no noise element holds, in page order."""
     stack: list[tuple[str, bool]] = []
-    found: list[tuple[tuple[str, ...], str]] = []
+    found: list[tuple[tuple[str, ...], str, tuple[tuple[int, str, int], ...]]] = []
+    # Place in the page, tag and depth of each open element that may be noise, with its depth in the stack.
+    doubts: list[tuple[int, tuple[int, str, int]]] = []
     text: list[str] = []
 
     def end_block() -> None:
         if words := " ".join(unescape("".join(text)).split()):
-            found.append((tuple(t for t, _ in stack if t in BLOCKS), words))
+            found.append((tuple(t for t, _ in stack if t in BLOCKS), words, tuple(e for _, e in doubts)))
         text.clear()
 
     def cut(depth: int) -> None:
-        if any(t in BLOCKS for t, _ in stack[depth:]):
+        if any(t in BLOCKS for t, _ in stack[depth:]) or doubts and doubts[-1][0] >= depth:
             end_block()
         del stack[depth:]
+        while doubts and doubts[-1][0] >= depth:
+            doubts.pop()
 
     at, size = 0, len(page)
     while at < size and (token := _TOKEN.match(page, at)):
@@ -91,6 +118,8 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             if tag == "hr":
                 end_block()
             continue
+        if tag == "svg" and attributes.rstrip().endswith("/"):
+            continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else size
@@ -111,14 +140,16 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                     break
                 if stack[i][0] in holders:
                     break
-        if not attributes.rstrip().endswith("/") or tag not in ("svg", "path"):
+        if not attributes.rstrip().endswith("/") or tag != "path":
             held = bool(stack) and stack[-1][1]
             noise = held or _is_noise(tag, attributes, any(t in ARTICLES for t, _ in stack))
-            if noise and not held:
+            if noise is not False and not held:
                 end_block()
-            stack.append((tag, noise))
+            if noise is None:
+                doubts.append((len(stack), (at, tag, sum(t in BLOCKS for t, _ in stack))))
+            stack.append((tag, bool(noise)))
     end_block()
-    return found
+    return _without_noise(found)
 
 
 def main_text(page: str) -> str:

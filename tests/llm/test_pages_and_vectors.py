@@ -1,6 +1,7 @@
 """Page and vector operators, on small rows made up for the tests."""
 
 import numpy as np
+import pytest
 
 from targetwise.llm import embeddings, html_text
 from targetwise.llm.components import connected_components
@@ -22,6 +23,16 @@ def test_text_without_an_article_element():
     assert html_text.main_text(page).count("\n") == 4 and "About" not in html_text.main_text(page)
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='site has-sidebar'", "div class=no-sidebar", "div class='content-sidebar-wrap'", "div class='post comments-open'",
+    "form id=page", "div class=widget"])
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_wrappers_keep_the_text_they_hold(wrapper, holder):
+    page = f"<body><{wrapper}><{holder}><p>A first sentence, with words.</p><svg/><p>A second one, with more.</p></{holder}>"
+    page += f"</{wrapper.split()[0]}><div class='cookie-notice'>We use cookies.</div></body>"
+    assert html_text.main_text(page) == "A first sentence, with words.\nA second one, with more."
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain < text"), (4, "<p>open <b>tags"), (5, "<!-- never closed <p>x"), (6, "<div><script>x")]
     found = {r.page_id: (r.text, r.n_chars) for r in html_text.extract_text(
