@@ -38,6 +38,8 @@ NOISE_WORDS = frozenset(
 NOISE_NAMES = frozenset(
     "related-posts share-buttons site-footer site-header site-navigation main-navigation comment-list comments-area".split())
 ARTICLES = frozenset(("article", "main"))
+# Text of this length and with so many marks is surely prose; more adds nothing to the score of its path.
+PROSE = (80, 3)
 _MARKS = re.compile(r"[.,;:!?、。，！？،؟।]")
 
 
@@ -156,10 +158,12 @@ def main_text(page: str) -> str:
     """Text of the page's article, one line per block.
 
     Length and punctuation are averaged over the blocks of each tag path,
+    up to those of plain prose, so that no long path outdoes the others,
     smoothed over neighbouring paths in page order, and multiplied. Paths
     at or above the mean score hold content, and so does everything else in
     the element that holds them: the article or main element if there is one,
-    else the deepest element that all content paths share.
+    else the deepest element that all content paths share. A headline (``h1``)
+    before that element belongs to it.
     """
     blocks = _blocks(page)
     inside = [b for b in blocks if ARTICLES.intersection(b[0])]
@@ -170,7 +174,7 @@ def main_text(page: str) -> str:
     for path, words in blocks:
         sizes[path].append(len(words))
         marks[path].append(1 + len(_MARKS.findall(words)))
-    ratio = [(mean(sizes[p]), mean(marks[p])) for p in sizes]
+    ratio = [(min(mean(sizes[p]), PROSE[0]), min(mean(marks[p]), PROSE[1])) for p in sizes]
     smooth = [tuple(mean(x) for x in zip(*ratio[max(0, i - 1) : i + 2])) for i in range(len(ratio))]
     score = {p: own[0] * own[1] * near[0] * near[1] for p, own, near in zip(sizes, ratio, smooth)}
     content = [p for p, s in score.items() if s >= mean(score.values())] or list(score)
@@ -181,7 +185,9 @@ def main_text(page: str) -> str:
     if inside:
         depth = min(i for i, t in enumerate(content[0]) if t in ARTICLES) + 1
         holder = holder[:depth]
-    return "\n".join(words for path, words in blocks if path[: len(holder)] == holder)
+    held = [path[: len(holder)] == holder for path, _ in blocks]
+    headline = next((i for i in range(held.index(True) - 1, -1, -1) if "h1" in blocks[i][0]), None)
+    return "\n".join(words for i, (_, words) in enumerate(blocks) if held[i] or i == headline)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

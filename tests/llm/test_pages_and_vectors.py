@@ -33,6 +33,14 @@ def test_wrappers_keep_the_text_they_hold(wrapper, holder):
     assert html_text.main_text(page) == "A first sentence, with words.\nA second one, with more."
 
 
+def test_a_long_quotation_leaves_the_other_paragraphs():
+    headline, plain, item = "A headline of some forty characters here", "Some words, and more of them, in a row. " * 4, "An item, short"
+    quotation = "A long quotation, with marks; it goes on. " * 40
+    page = f"<body><div><div><h1>{headline}</h1></div><div><p>{plain}</p><blockquote><p>{quotation}</p></blockquote>"
+    page += f"<ul><li>{item}</li></ul><p>{plain}</p></div></div><div><a>About</a></div></body>"
+    assert html_text.main_text(page).split("\n") == [headline, plain.strip(), quotation.strip(), item, plain.strip()]
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain < text"), (4, "<p>open <b>tags"), (5, "<!-- never closed <p>x"), (6, "<div><script>x")]
     found = {r.page_id: (r.text, r.n_chars) for r in html_text.extract_text(
