@@ -20,7 +20,41 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MIT-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "ISC-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+                 "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
 }
+# Opening lines of whole license texts.
+NOTICES |= {
+    "Apache-2.0-text": "Apache License Version 2.0, January 2004",
+    "GPL-2.0-text": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0-text": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1-text": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0-text": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0-text": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "MPL-2.0-text": "Mozilla Public License Version 2.0",
+    "EPL-2.0-text": "Eclipse Public License - v 2.0",
+    "BSL-1.0-text": "Boost Software License - Version 1.0 - August 17th, 2003",
+}
+# Headers of the GNU licenses, by name and version.
+_GNU = ("{program} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by "
+        "the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+for _short, _name, _versions in (
+    ("GPL", "General Public License", ("2", "3")), ("LGPL", "Lesser General Public License", ("2.1", "3")),
+    ("AGPL", "Affero General Public License", ("3",)),
+):
+    for _version in _versions:
+        NOTICES[f"{_short}-{_version if '.' in _version else _version + '.0'}-or-later"] = _GNU.format(
+            program="This library" if _short == "LGPL" else "This program", name=_name, version=_version)
+# Creative Commons licenses by their full names.
+for _short, _name in (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+):
+    NOTICES[f"CC-{_short}-4.0-name"] = f"licensed under a Creative Commons {_name} 4.0 International License."
+    NOTICES[f"CC-{_short}-3.0-name"] = f"licensed under a Creative Commons {_name} 3.0 Unported License."
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 # Shingles in a text window, and how far apart windows start.
