@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from targetwise.llm import embeddings, exact, html_text, language, licenses, mixing, packing, secrets, simhash, suffix_tree
+from targetwise.llm import (bpe, divergence, embeddings, exact, html_text, language, licenses, mixing, packing, phrases, secrets,
+                            simhash, suffix_tree)
 from targetwise.session import fresh_output_path
 from targetwise.sources.tables import read_table
 
@@ -76,3 +77,26 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def leaked_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Credentials in every document; ``ledger`` is the folder of an earlier scan's ledger to go on with."""
     return secrets.find_secrets(read_table(spark, data_dir, "documents"), ledger or fresh_output_path(spark, "secret-ledger"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of what they decode to.
+
+    Two runs, or two vocabularies' files, can be compared by these digests, and a document survives
+    tokenization unchanged if the second one is that of its text.
+    """
+    tokens = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    coded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokens), tokens)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most closely bound phrases of each language, as candidates for a vocabulary or for boilerplate."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and which words set each one off."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
