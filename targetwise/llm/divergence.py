@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ TOP_TERMS = 10
 _AS_TERMS = bytes(b if b > 127 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 # Counts that a task holds before it hands them on, and bytes of a text that are split at once.
 _HELD, _BLOCK = 1 << 18, 1 << 20
+# Nodes of a tree that are held at once.
+_NODES = 1 << 17
 # Rows up to which a table of sources is broadcast.
 _SMALL = 100_000
 
@@ -36,14 +39,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[tuple[str, str], Counter] = defaultdict(Counter)
     docs: dict[tuple[str, str], Counter] = defaultdict(Counter)
 
-    def rows() -> pa.RecordBatch:
-        keys = [(lang, source, term, n, docs[lang, source][term])
-                for (lang, source), terms in counts.items() for term, n in terms.items()]
-        lang, source, term, n, n_docs = zip(*keys) if keys else ((),) * 5
+    def rows() -> Iterator[pa.RecordBatch]:
+        for (lang, source), terms in counts.items():
+            columns = [pa.array(terms, pa.binary()).cast(pa.string()), pa.array(terms.values(), pa.int64()),
+                       pa.array(map(docs[lang, source].__getitem__, terms), pa.int64())]
+            group = [pa.repeat(pa.scalar(x, pa.string()), len(terms)) for x in (lang, source)]
+            yield pa.RecordBatch.from_arrays([*group, *columns], ["lang", "source", "term", "n", "n_docs"])
         counts.clear(), docs.clear()
-        return pa.RecordBatch.from_arrays(
-            [pa.array(lang, pa.string()), pa.array(source, pa.string()), pa.array(term, pa.binary()).cast(pa.string()),
-             pa.array(n, pa.int64()), pa.array(n_docs, pa.int64())], ["lang", "source", "term", "n", "n_docs"])
 
     held = 0
     for batch in batches:
@@ -55,60 +57,93 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             docs[group].update(seen)
             held += len(seen)
             if held > _HELD and (held := sum(map(len, counts.values()))) > _HELD:
-                yield rows()
+                yield from rows()
                 held = 0
-    yield rows()
-
-
-def _share(n: Column | str, total: Column | str, terms: Column | str) -> Column:
-    """Smoothed share of a term in billionths, plus one; NULL in a language without terms."""
-    n, total, terms = (F.col(c) if isinstance(c, str) else c for c in (n, total, terms))
-    whole = F.nullif(total + 2 * terms, F.lit(0)).cast("decimal(20,0)")
-    return 1 + F.call_function("div", F.lit(1_000_000_000).cast("decimal(10,0)") * (n + 2).cast("decimal(20,0)"), whole)
-
+    yield from rows()
 
-def _far(p: Column, q: Column) -> Column:
-    return F.call_function("div", (p - q) * (p - q), p + q)
 
+def _share(n: str, total: str, terms: str) -> Column:
+    """Smoothed share of a term in billionths, plus one: ``1 + 10^9 (n + 2) / (total + 2 terms)``, rounded down.
 
-def _tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk the tree of sorted paths and correct the distance of each pair of sources with a common term.
-
-    Only the nodes from the root to the current path are held. A node is left
-    for good when the next path does not pass through it; then the terms below
-    it are all counted, and one correction for each of its ancestors stands for
-    all of them.
+    Divided in two steps, so that totals up to 9 * 10^13 stay exact. NULL in a language without terms.
     """
-    nodes: list[list] = []
-    sums: dict[tuple[str, str, str], int] = defaultdict(int)
-
-    def far(p: int, q: int) -> int:
-        return (p - q) ** 2 // (p + q)
+    whole = f"nullif({total} + 2 * {terms}, 0)"
+    return F.expr(f"1 + 10000 * ({n} + 2) div {whole} * 100000 + 10000 * ({n} + 2) % {whole} * 100000 div {whole}")
+
+
+def _far(p: str, q: str) -> Column:
+    return F.expr(f"({p} - {q}) * ({p} - {q}) div ({p} + {q})")
+
+
+class _Tree:
+    """Paths of ``(source, share, lowest share)`` in sorted order, with equal beginnings held once."""
+
+    def __init__(self):
+        self.nodes: list[tuple[int, int, int]] = []
+        self.above: list[int] = []
+        self.times: list[int] = []
+        self.path: list[int] = []
+
+    def insert(self, path: list[tuple[int, int, int]], times: int) -> None:
+        common = 0
+        for at, node in zip(self.path, path):
+            if self.nodes[at] != node:
+                break
+            common += 1
+        del self.path[common:]
+        for node in path[common:]:
+            self.above.append(self.path[-1] if self.path else -1)
+            self.path.append(len(self.nodes))
+            self.nodes.append(node)
+            self.times.append(0)
+        self.times[self.path[-1]] += times
+
+    def corrections(self, sources: int) -> np.ndarray:
+        """For each two sources, what terms of both change in their distance.
+
+        A node stands for all terms below it, so each pair of a node and one of its ancestors is looked at once.
+        """
+        for at in range(len(self.nodes) - 1, 0, -1):
+            if self.above[at] >= 0:
+                self.times[self.above[at]] += self.times[at]
+        sums = np.zeros((sources, sources), np.int64)
+        source, share, low = np.array(self.nodes, np.int64).reshape(-1, 3).T
+        above, times = np.array(self.above, np.int64), np.array(self.times, np.int64)
+        node = np.flatnonzero(above >= 0)
+        other = above[node]
+
+        def far(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+            return (p - q) ** 2 // (p + q)
+
+        while len(node):
+            p, q, p0, q0 = share[node], share[other], low[node], low[other]
+            change = far(p, q) - far(p, q0) - far(p0, q) + far(p0, q0)
+            np.add.at(sums, (source[other], source[node]), times[node] * change)
+            other = above[other]
+            node, other = node[other >= 0], other[other >= 0]
+        return sums
+
+
+def _correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Corrections of sorted paths, from one tree after another of about ``_NODES`` nodes."""
+    tree, names, last = _Tree(), {}, None
 
-    def leave(lang: str, depth: int) -> None:
-        while len(nodes) > depth:
-            (source, p, low), times = nodes.pop()
-            for (above, q, lowest), _ in nodes:
-                sums[lang, above, source] += times * (far(p, q) - far(p, lowest) - far(low, q) + far(low, lowest))
-            if nodes:
-                nodes[-1][1] += times
+    def rows() -> pa.RecordBatch:
+        sums, found = tree.corrections(len(names)), list(names)
+        a, b = np.nonzero(sums)
+        tree.__init__()
+        names.clear()
+        return pa.RecordBatch.from_arrays(
+            [pa.array([last] * len(a), pa.string()), *(pa.array([found[i] for i in x], pa.string()) for x in (a, b)),
+             pa.array(sums[a, b])], ["lang", "source", "item", "value"])
 
-    last = ""
     for batch in batches:
         for lang, sources, shares, lows, times in zip(*(batch.column(c).to_pylist() for c in range(5))):
-            path, common = list(zip(sources, shares, lows)), 0
-            if lang == last:
-                while common < min(len(nodes), len(path)) and nodes[common][0] == path[common]:
-                    common += 1
-            leave(last, common)
-            nodes.extend([node, 0] for node in path[common:])
-            nodes[-1][1] += times
+            if lang != last or len(tree.nodes) > _NODES:
+                yield rows()
             last = lang
-    leave(last, 0)
-    lang, source, item = zip(*sums) if sums else ((),) * 3
-    yield pa.RecordBatch.from_arrays(
-        [*(pa.array(c, pa.string()) for c in (lang, source, item)), pa.array(sums.values(), pa.int64())],
-        ["lang", "source", "item", "value"])
+            tree.insert([(names.setdefault(s, len(names)), p, low) for s, p, low in zip(sources, shares, lows)], times)
+    yield rows()
 
 
 def _sized(table: DataFrame) -> DataFrame:
@@ -139,44 +174,38 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms:
     rows = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
     with short_batches(docs.sparkSession):
         parts = rows.withColumn("text", F.col("text").cast("binary")).mapInArrow(
-            _count, "lang string, source string, term string, n long, n_docs long")
-        # Both groupings share the one exchange by term.
-        by_source = parts.repartition("lang", "term").groupBy("lang", "term", "source").agg(
-            F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
-        kept = checkpoint(by_source.groupBy("lang", "term").agg(
-            F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"),
-            F.array_sort(F.collect_list(F.struct("source", "n"))).alias("counts"),
-        ).where(F.col("n_docs") >= least_docs).drop("n_docs"))
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("lang_total"))
-    totals = kept.select("lang", F.inline("counts")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
+            _count, "lang string, source string, term string, n long, n_docs long").repartition("lang", "term")
+        # Most terms are rare. Both uses of the parts share one exchange, and the kept terms of a partition are a small table.
+        kept = parts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("n_docs")).where(
+            F.col("n_docs") >= least_docs).drop("n_docs")
+        counts = checkpoint(parts.join(kept.hint("shuffle_hash"), ["lang", "term"]).groupBy(
+            "lang", "term", "lang_n", "source").agg(F.sum("n").alias("n")))
+    langs = counts.groupBy("lang", "term").agg(F.sum("n").alias("n")).groupBy("lang").agg(
+        F.count("*").alias("terms"), F.sum("n").alias("lang_total"))
+    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sources = checkpoint(
         rows.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
-        .fillna(0, ["total", "terms", "lang_total"]).withColumn("low", _share(F.lit(0), "total", "terms")))
-
-    held = sources.groupBy("lang", "terms", "lang_total").agg(
-        F.map_from_entries(F.collect_list(F.struct("source", F.struct("total", "low")))).alias("held"))
-    paths = kept.join(_sized(held), "lang").select(
-        "lang", "term", _share("n", "lang_total", "terms").alias("lang_share"),
-        F.transform("counts", lambda c: F.struct(
-            c["source"].alias("source"), _share(c["n"], F.col("held")[c["source"]]["total"], F.col("terms")).alias("share"),
-            F.col("held")[c["source"]]["low"].alias("low"))).alias("path"))
+        .fillna(0, ["total", "terms", "lang_total"]).withColumn("low", _share("0", "total", "terms")))
+    shares = counts.join(_sized(sources), ["lang", "source"]).select(
+        "lang", "source", "term", "low", _share("n", "total", "terms").alias("share"),
+        _share("lang_n", "lang_total", "terms").alias("lang_share"))
 
     others = _sized(sources.select("lang", F.col("source").alias("item"), F.col("low").alias("item_low"), "terms"))
     lowest = sources.select("lang", "source", "low").join(others, "lang").select(
-        "lang", "source", "item", F.coalesce(F.col("terms") * _far(F.col("low"), F.col("item_low")), F.lit(0)).alias("value"))
-    alone = paths.select("lang", F.inline("path")).groupBy("lang", "source", "share", "low").agg(F.count("*").alias("times"))
-    alone = alone.join(others, "lang").groupBy("lang", "source", "item").agg(F.sum(F.col("times") * (
-        _far(F.col("share"), F.col("item_low")) - _far(F.col("low"), F.col("item_low")))).alias("value"))
+        "lang", "source", "item", F.coalesce(F.col("terms") * _far("low", "item_low"), F.lit(0)).alias("value"))
+    alone = shares.groupBy("lang", "source", "share", "low").agg(F.count("*").alias("times")).join(others, "lang").groupBy(
+        "lang", "source", "item").agg(F.sum(F.col("times") * (_far("share", "item_low") - _far("low", "item_low"))).alias("value"))
+    paths = shares.groupBy("lang", "term").agg(F.array_sort(F.collect_list(F.struct("source", "share", "low"))).alias("path"))
     both = paths.groupBy("lang", "path").agg(F.count("*").alias("times")).repartitionByRange("lang", "path").sortWithinPartitions(
         "lang", "path").select("lang", "path.source", "path.share", "path.low", "times").mapInArrow(
-        _tree, "lang string, source string, item string, value long")
+        _correct, "lang string, source string, item string, value long")
     changes = alone.unionByName(both)
     turned = changes.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value")
     pairs = lowest.unionByName(changes).unionByName(turned).where("source <> item").groupBy("lang", "source", "item").agg(
         F.sum("value").alias("value")).withColumn("part", F.lit("pair"))
 
-    terms = paths.select("lang", "lang_share", F.col("term").alias("item"), F.inline("path")).where("share > lang_share").select(
-        "lang", "source", "item", _far(F.col("share"), F.col("lang_share")).alias("value"), F.lit("term").alias("part"))
+    terms = shares.where("share > lang_share").select(
+        "lang", "source", F.col("term").alias("item"), _far("share", "lang_share").alias("value"), F.lit("term").alias("part"))
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     ranked = terms.withColumn("rank", rank).where(F.col("rank") <= top_terms).unionByName(pairs.withColumn("rank", rank))
     return ranked.select("lang", "source", "part", "item", "value", "rank")

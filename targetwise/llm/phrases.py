@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,11 @@ _CLEAN = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
 _GAP = re.compile(rb"[ \n]")
 # Bytes of a text that are split at once, and words that are put into the trie at once.
-_BLOCK, _STREAM = 1 << 20, 1 << 16
+_BLOCK, _STREAM = 1 << 20, 1 << 18
 # A task holds at most about so many different words and entries; a container with more entries than the last bursts.
-_WORDS, _HELD, _BURST = 1 << 19, 1 << 19, 1 << 12
-_BITS = 21
+_WORDS, _HELD, _BURST = 1 << 19, 1 << 20, 1 << 14
+# Bits of an id; last bits of a first and of a second word's id that are told apart only within a container.
+_BITS, _LOW, _UPPER = 20, 3, 10
 _MASK = (1 << _BITS) - 1
 # Entries of a run that travel together, and entries that a merging task gathers before it goes on.
 _LINES, _GATHERED = 1000, 1 << 17
@@ -50,22 +52,23 @@ class _Ids(dict):
 
 
 class _Trie:
-    """How often each run of four words occurs; fewer where a piece of text ends.
+    """How often each run of four words occurs; empty words follow where a piece of text ends.
 
-    The first word leads to a container, a hash table of the other three words.
-    A container that has grown too large bursts into one for each second word.
+    The id of the first word, without its last bits, leads to a container: a
+    hash table of all that begins so. One that has grown too large bursts into
+    containers by first word and the upper bits of the second.
     """
 
     def __init__(self):
-        self.words, self.langs = [b""], [""]
+        self.words, self.langs = [b" "], [""]
         self.ids: dict[str, _Ids] = {}
-        self.boxes: dict[int, dict[int, int]] = defaultdict(dict)
+        self.boxes: dict[int, Counter] = defaultdict(Counter)
         self.burst: list[int] = []
         # Words still to be counted, with three zeros after each piece.
         self.stream: list[int] = []
         self.grown = 0
 
-    def add(self, lang: str, text: bytes) -> Iterator[dict[str, list[bytes]]]:
+    def add(self, lang: str, text: bytes) -> Iterator[dict[str, list[tuple[bytes, ...]]]]:
         """Count a whole text; return what had to be spilled meanwhile."""
         text, start = text.translate(_CLEAN), 0
         while start < len(text):
@@ -82,15 +85,18 @@ class _Trie:
                 yield from self._count()
         self.stream += (0, 0, 0)
 
-    def _count(self) -> Iterator[dict[str, list[bytes]]]:
+    def _count(self) -> Iterator[dict[str, list[tuple[bytes, ...]]]]:
         words = np.array(self.stream, np.int64)
         first, second = words[:-3], words[1:-2]
-        rest = second << 2 * _BITS | words[2:-1] << _BITS | words[3:]
-        box, there = np.where(np.isin(first, self.burst), first << _BITS | second, first), first > 0
-        boxes = self.boxes
-        for b, key in zip(box[there].tolist(), rest[there].tolist()):
-            counts = boxes[b]
-            counts[key] = counts.get(key, 0) + 1
+        keys = (first & (1 << _LOW) - 1) << 3 * _BITS | second << 2 * _BITS | words[2:-1] << _BITS | words[3:]
+        box, there = first >> _LOW, first > 0
+        box = np.where(np.isin(box, self.burst), self._below(box, keys), box)
+        box, keys = box[there], keys[there]
+        order = np.argsort(box, kind="stable")
+        box, keys = box[order], keys[order].tolist()
+        starts = np.flatnonzero(np.diff(box, prepend=-1))
+        for b, start, end in zip(box[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(keys)]):
+            self.boxes[b].update(keys[start:end])
         self.grown += len(words)
         self.stream = self.stream[-3:]
         if len(self.words) > _WORDS:
@@ -98,32 +104,50 @@ class _Trie:
             left = [(self.langs[i], self.words[i][:-1]) for i in self.stream]
             self.__init__()
             self.stream = [word and self.ids.setdefault(lang, _Ids(lang, self.words, self.langs))[word] or 0 for lang, word in left]
-        elif self.grown > _HELD and (held := sum(map(len, boxes.values()))) > _HELD:
-            yield self.spill(_HELD // 2)
-            self.grown = _HELD // 2
+        elif self.grown > _HELD and (held := sum(map(len, self.boxes.values()))) > _HELD:
+            yield self.spill(_HELD // 4)
+            self.grown = _HELD // 4
         elif self.grown > _HELD:
             self.grown = held
 
-    def spill(self, keep: int = 0) -> dict[str, list[bytes]]:
+    @staticmethod
+    def _below(box: np.ndarray | int, keys: np.ndarray) -> np.ndarray:
+        """Containers that take the place of ``box``."""
+        return box + 1 << 2 * _BITS | keys >> 2 * _BITS + _UPPER
+
+    def spill(self, keep: int = 0) -> dict[str, list[tuple[bytes, ...]]]:
         """Take out whole subtrees, the largest first, until ``keep`` entries stay: a sorted run for each language."""
         for b in [b for b, counts in self.boxes.items() if b <= _MASK and len(counts) > _BURST]:
             self.burst.append(b)
-            for key, n in self.boxes.pop(b).items():
-                self.boxes[b << _BITS | key >> 2 * _BITS][key] = n
-        held, words, runs = sum(map(len, self.boxes.values())), self.words, defaultdict(list)
+            parts = defaultdict(dict)
+            counts = self.boxes.pop(b)
+            for below, (key, n) in zip(self._below(b, np.fromiter(counts, np.int64)).tolist(), counts.items()):
+                parts[below][key] = n
+            self.boxes.update((below, Counter(part)) for below, part in parts.items())
+        held, out = sum(map(len, self.boxes.values())), []
         for b in sorted(self.boxes, key=lambda b: -len(self.boxes[b])):
             if held <= keep:
                 break
-            counts, first = self.boxes.pop(b), b >> _BITS or b
-            held -= len(counts)
-            runs[self.langs[first]] += [
-                b"%b%b%b%b\t%d" % (words[first], words[key >> 2 * _BITS], words[key >> _BITS & _MASK], words[key & _MASK], n)
-                for key, n in counts.items()]
-        for run in runs.values():
-            run.sort()
+            out.append((b, self.boxes.pop(b)))
+            held -= len(out[-1][1])
+        keys = np.fromiter(chain.from_iterable(counts for _, counts in out), np.int64)
+        times = np.fromiter(chain.from_iterable(counts.values() for _, counts in out), np.int64)
+        box = np.repeat(np.array([b if b <= _MASK else (b >> 2 * _BITS) - 1 for b, _ in out], np.int64), [len(c) for _, c in out])
+        ids = [box << _LOW | keys >> 3 * _BITS, *(keys >> i * _BITS & _MASK for i in (2, 1, 0))]
+        # Each word ends with a blank, so runs of words sort as their words do.
+        rank = np.empty(len(self.words), np.int64)
+        rank[sorted(range(len(rank)), key=self.words.__getitem__)] = np.arange(len(rank))
+        order = np.lexsort((rank[ids[3]], rank[ids[0]] << 2 * _BITS | rank[ids[1]] << _BITS | rank[ids[2]]))
+        ids, times = [i[order] for i in ids], times[order]
+        ends = {n: b"%d\n" % n for n in set(times.tolist())}
+        langs, runs = np.array(self.langs, object)[ids[0]], {}
+        for lang in set(langs.tolist()):
+            here = langs == lang
+            words = [map(self.words.__getitem__, i[here].tolist()) for i in ids]
+            runs[lang] = list(zip(*words, map(ends.__getitem__, times[here].tolist())))
         return runs
 
-    def end(self) -> Iterator[dict[str, list[bytes]]]:
+    def end(self) -> Iterator[dict[str, list[tuple[bytes, ...]]]]:
         if len(self.stream) > 3:
             yield from self._count()
         yield self.spill()
@@ -132,13 +156,13 @@ class _Trie:
 def _count_runs(bounds: list[tuple[str, bytes]]) -> Callable:
     """Count texts and cut the sorted runs at ``bounds``, so that each range of phrases can be merged by itself."""
 
-    def rows(runs: dict[str, list[bytes]]) -> pa.RecordBatch:
+    def rows(runs: dict[str, list[tuple[bytes, ...]]]) -> pa.RecordBatch:
         found = []
         for lang, run in runs.items():
             part = bisect_left(bounds, (lang, b""))
-            cuts = [bisect_left(run, phrase) for of, phrase in bounds[part:] if of == lang]
+            cuts = [bisect_left(run, phrase, key=b"".join) for of, phrase in bounds[part:] if of == lang]
             for i, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(run)])):
-                found += [(lang, part + i, run[k], b"\n".join(run[k : min(k + _LINES, b)])) for k in range(a, b, _LINES)]
+                found += [(lang, part + i, b"".join(run[k]), b"".join(chain.from_iterable(run[k : min(k + _LINES, b)]))) for k in range(a, b, _LINES)]
         columns = zip(*found) if found else ((),) * 4
         kinds = (pa.string(), pa.int32(), pa.binary(), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "part", "first", "run"])
@@ -157,43 +181,45 @@ def _merge_runs(least: int) -> Callable:
     """Merge the sorted runs of a range and sum them up along the trie.
 
     Pieces of runs come in the order of their first phrase, so what sorts
-    before the next piece is complete. Only the nodes on the path to the current
+    before the next piece is complete. Only the nodes on the way to the current
     phrase are held. Those with ``least`` occurrences are returned, and the
     ones at either end of the range, which go on in the next, with any number.
     """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes: list[list] = []
         found: list[tuple[str, bytes, int]] = []
         waiting: list[bytes] = []
+        # The current phrase, what is counted at each of its words, and how many of these nodes began before the range.
+        phrase, counts, before = [b""] * 4, [0] * 4, 4
         lang, total, limit = None, 0, _GATHERED
 
-        def leave(depth: int, last: bool = False) -> None:
-            while len(nodes) > depth:
-                word, n, cut = nodes.pop()
-                if n >= least or cut or last:
-                    found.append((lang, b" ".join([*(node[0] for node in nodes), word]), n))
-                if nodes:
-                    nodes[-1][1] += n
-
-        def take(run: list[bytes]) -> int:
-            taken = 0
+        def leave(depth: int, upto: int) -> None:
+            """Close the nodes below ``depth``; return those with enough occurrences, and any up to depth ``upto``."""
+            for i in (3, 2, 1, 0)[: 4 - depth]:
+                n, counts[i] = counts[i], 0
+                if phrase[i] and (n >= least or i < upto):
+                    found.append((lang, b" ".join(phrase[: i + 1]), n))
+                if i:
+                    counts[i - 1] += n
+
+        def take(run: list[bytes]) -> None:
+            nonlocal phrase, before, total
+            a, b, c, d = phrase
             for line in run:
-                phrase, _, n = line.rpartition(b" \t")
-                words, depth = phrase.split(b" "), 0
-                for node, word in zip(nodes, words):
-                    if node[0] != word:
-                        break
-                    depth += 1
-                if depth < len(nodes):
-                    leave(depth)
-                cut = not total + taken
-                for word in words[depth:]:
-                    nodes.append([word, 0, cut])
+                e, f, g, h, n = line.split(b" ")
                 n = int(n)
-                nodes[-1][1] += n
-                taken += n
-            return taken
+                total += n
+                if e != a or f != b or g != c or h != d:
+                    depth = 0 if e != a else 1 if f != b else 2 if g != c else 3
+                    if depth == 3 and before < 4 and counts[3] < least:
+                        counts[2] += counts[3]
+                        counts[3] = 0
+                    elif total > n:
+                        leave(depth, before)
+                        before = min(before, depth)
+                    phrase = [e, f, g, h]
+                    a, b, c, d = phrase
+                counts[3] += n
 
         def rows() -> pa.RecordBatch:
             langs, phrases, counts = zip(*found) if found else ((),) * 3
@@ -204,24 +230,24 @@ def _merge_runs(least: int) -> Callable:
 
         def finish() -> None:
             waiting.sort()
-            n = total + take(waiting)
+            take(waiting)
             waiting.clear()
-            leave(0, True)
-            if n:
-                found.append((lang, b"", n))
+            if total:
+                leave(0, 4)
+                found.append((lang, b"", total))
 
         for batch in batches:
             for here, first, run in zip(*(batch.column(c).to_pylist() for c in ("lang", "first", "run"))):
                 if here != lang:
                     finish()
-                    lang, total, limit = here, 0, _GATHERED
+                    phrase, before, lang, total, limit = [b""] * 4, 4, here, 0, _GATHERED
                 elif len(waiting) > limit:
                     waiting.sort()
                     ready = bisect_left(waiting, first)
-                    total += take(waiting[:ready])
+                    take(waiting[:ready])
                     del waiting[:ready]
                     limit = max(_GATHERED, 2 * len(waiting))
-                waiting += run.split(b"\n")
+                waiting += run.splitlines()
             yield rows()
         finish()
         yield rows()
