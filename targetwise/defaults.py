@@ -19,6 +19,8 @@ TEST_SHARE = 0.05
 VALIDATION_SHARE = 0.2
 # Profile features that travel with every example.
 PROFILE_FEATURES = ("age_range", "gender")
+# Text and numeric features of models that also look at a user's behaviour.
+BEHAVIOUR_FEATURES = (*PROFILE_FEATURES, "tenure_days", "sessions_7d", "orders_90d", "spend_30d")
 # Value that replaces a missing profile feature.
 FILL_VALUE = "unknown"
 # Prefix of the per-category label columns in the snapshot table.

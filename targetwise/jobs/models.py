@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from targetwise import __version__
-from targetwise.defaults import ANCHOR_DAY, GBT_PARAMS, NP_RATIO, SEED, WINDOW_DAYS
+from targetwise.defaults import ANCHOR_DAY, BEHAVIOUR_FEATURES, GBT_PARAMS, NP_RATIO, SEED, WINDOW_DAYS
 from targetwise.operators import curves
 from targetwise.operators import model as M
+from targetwise.operators.campaigns import response_forecast
 from targetwise.operators.examples import example_rows
 from targetwise.operators.ranking import top_k_per_group
 from targetwise.plans import training_run as tr
 from targetwise.plans import training_sets as ts
+from targetwise.plans.backtests import SETTINGS, settings_backtest
 from targetwise.session import fresh_output_path, new_version, output_root
 from targetwise.sources.scans import as_date
 from targetwise.sources.tables import label_categories, read_table, resolve_categories, snapshots, source_marks
@@ -45,7 +47,7 @@ def _fit(spark, data_dir, anchor, categories, params, seed, model_root=None, ref
     layout = tr.RunLayout(model_root or _run_root(spark, data_dir, anchor, cats, params, seed))
     sets = tr.write_sets(ts.pooled_training_sets(snaps, anchor, WINDOW_DAYS, cats, NP_RATIO, seed).sets,
                          new_version(f"{layout.sets_path}/{as_date(anchor).isoformat()}"))
-    fits = tr.fit_and_save(spark, sets, [(None, c) for c in cats], anchor, layout, params, seed, skip_existing=not refit)
+    fits = tr.fit_and_save(spark, sets, cats, anchor, layout, params, seed, skip_existing=not refit)
     return sets, fits
 
 
@@ -128,6 +130,21 @@ def target_audience_top_k(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY,
         "category", "rank", "user_id", "score")
 
 
+def campaign_response_forecast(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, categories=None, params=None,
+                               seed: int = SEED, model_root: str | None = None) -> DataFrame:
+    """Users reached and responses expected at every score cut-off of each category's saved model."""
+    snaps = snapshots(spark, data_dir)
+    scored = score_users_for_targeting(spark, data_dir, anchor, categories, params, seed, model_root)
+    kept = ts.pooled_training_sets(snaps, anchor, WINDOW_DAYS, resolve_categories(snaps, categories), NP_RATIO, seed).balance
+    return response_forecast(scored, kept.select("category", "fraction"))
+
+
+def training_settings_backtest(spark: SparkSession, data_dir: str, anchor="2020-10-30", settings=SETTINGS, categories=None,
+                               params=None, seed: int = SEED) -> DataFrame:
+    """Window lengths and negative ratios compared by models of the past, measured on the day after ``anchor``."""
+    return settings_backtest(snapshots(spark, data_dir), anchor, settings, categories, params, seed)
+
+
 def feature_importance_report(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, categories=None, params=None,
                               seed: int = SEED, model_root: str | None = None) -> DataFrame:
     """Each feature's share of the total split gain of each category's saved model."""
@@ -157,6 +174,20 @@ def propensity_training_run(spark: SparkSession, data_dir: str, anchor=ANCHOR_DA
     return tr.training_run(spark, snaps, cats, anchor, layout, n_days, np_ratio, params, seed)
 
 
+def numeric_feature_training_run(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, categories=None, params=None,
+                                 seed: int = SEED, output: str | None = None, n_days: int = WINDOW_DAYS,
+                                 np_ratio: float = NP_RATIO, features=BEHAVIOUR_FEATURES) -> DataFrame:
+    """The full job with models on a chosen list of text and numeric features; returns the written summary.
+
+    Each distinct (user_id, label, features) of the window is an example. A
+    feature that the snapshots lack makes every category fail.
+    """
+    snaps = snapshots(spark, data_dir)
+    cats = list(categories) if categories is not None else _catalog_categories(spark, data_dir)
+    layout = tr.RunLayout(output or fresh_output_path(spark, "numeric_feature_training_run"))
+    return tr.training_run(spark, snaps, cats, anchor, layout, n_days, np_ratio, params, seed, features=tuple(features))
+
+
 def resume_training_run(spark: SparkSession, data_dir: str, output: str, anchor=ANCHOR_DAY, categories=None,
                         params=None, seed: int = SEED) -> DataFrame:
     """Finish a stopped run in ``output``, redoing only its unfinished categories."""

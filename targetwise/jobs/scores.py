@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from targetwise.defaults import ANCHOR_DAY, WINDOW_DAYS
-from targetwise.operators import curves
+from targetwise.defaults import ANCHOR_DAY, PROFILE_FEATURES, WINDOW_DAYS
+from targetwise.operators import audits, curves
+from targetwise.operators.prepare import fill_missing_profile
 from targetwise.session import fresh_output_path
 from targetwise.sources.scans import rolling_window_scan
 from targetwise.sources.tables import read_table, resolve_categories, snapshots
@@ -180,3 +181,16 @@ def score_drift_between_runs(spark: SparkSession, data_dir: str, n_bands: int =
     out = pairs.join(psi, ["category", "anchor_day", "run_id"])
     return out.select("category", "anchor_day", "run_id", "previous_anchor_day", "previous_run_id", "psi",
                       "mean_score", "previous_mean_score")
+
+
+def segment_calibration_and_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration and lift of the top scores per run, split and profile segment; a missing profile is 'unknown'."""
+    profiles = read_table(spark, data_dir, "scored_profiles").select("example_id", *PROFILE_FEATURES)
+    labelled = _scored(spark, data_dir).where(F.col("label").isin(0, 1)).select("example_id", *RUN_SPLIT, "score", "label")
+    rows = fill_missing_profile(labelled.join(profiles, "example_id", "left"))
+    return curves.calibration_and_top_lift(rows, [*RUN_SPLIT, *PROFILE_FEATURES])
+
+
+def stale_run_report(spark: SparkSession, data_dir: str, n_days: int = WINDOW_DAYS) -> DataFrame:
+    """Training runs whose window gained rows after they had read it, to decide which models to train again."""
+    return audits.stale_runs(_scored(spark, data_dir), snapshots(spark, data_dir), read_table(spark, data_dir, "snapshot_loads"), n_days)

@@ -126,3 +126,34 @@ v AS (SELECT category, anchor_day, run_id, SUM((s_now - s_prev) * ln(s_now / s_p
 SELECT q.category, q.anchor_day, q.run_id, q.previous_anchor_day, q.previous_run_id, v.psi, q.mean_score, q.previous_mean_score
 FROM q JOIN v USING (category, anchor_day, run_id)
 """
+
+# Calibration and lift of the top tenth of scores per run, split and profile segment.
+SEGMENT_CALIBRATION_AND_LIFT_SQL = """
+WITH s AS (SELECT e.run_id, e.split, COALESCE(p.age_range, 'unknown') AS age_range, COALESCE(p.gender, 'unknown') AS gender, e.score, e.label
+           FROM scored_examples e LEFT JOIN scored_profiles p USING (example_id) WHERE e.label IN (0, 1)),
+g AS (SELECT run_id, split, age_range, gender, COUNT(*) AS n, SUM(label) AS p, AVG(score) AS mean_score FROM s GROUP BY ALL),
+c AS (SELECT run_id, split, age_range, gender, score,
+             COUNT(*) OVER (PARTITION BY run_id, split, age_range, gender ORDER BY score DESC) AS reached FROM s),
+t AS (SELECT c.run_id, c.split, c.age_range, c.gender, MAX(score) AS t FROM c JOIN g USING (run_id, split, age_range, gender)
+      WHERE 10 * reached >= n GROUP BY ALL),
+u AS (SELECT run_id, split, age_range, gender, AVG(label) AS top_rate FROM s JOIN t USING (run_id, split, age_range, gender)
+      WHERE score >= t GROUP BY ALL)
+SELECT run_id, split, age_range, gender, CAST(n AS BIGINT) AS n_rows, CAST(p AS BIGINT) AS n_positive, mean_score,
+       CAST(p AS DOUBLE) / n AS positive_rate, CASE WHEN p > 0 THEN top_rate / (CAST(p AS DOUBLE) / n) END AS top_lift
+FROM g JOIN u USING (run_id, split, age_range, gender)
+"""
+
+# Rows of each run's ten-day window that landed after its first score.
+STALE_RUN_REPORT_SQL = """
+WITH r AS (SELECT run_id, ANY_VALUE(category) AS category, ANY_VALUE(anchor_day) AS anchor_day, MIN(scored_at) AS first_scored_at
+           FROM scored_examples GROUP BY run_id),
+w AS (SELECT r.run_id, s.region, s.snapshot_date, l.loaded_at > r.first_scored_at AS late
+      FROM r JOIN user_snapshots s ON s.snapshot_date BETWEEN r.anchor_day - 9 AND r.anchor_day
+      JOIN snapshot_loads l ON l.load_id = s.load_id AND l.status = 'ok'),
+c AS (SELECT run_id, COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE late) AS n_late,
+             COUNT(DISTINCT region || '|' || snapshot_date) FILTER (WHERE late) AS n_late_partitions FROM w GROUP BY run_id)
+SELECT r.run_id, r.category, r.anchor_day, r.first_scored_at, CAST(COALESCE(n_rows, 0) AS BIGINT) AS n_rows,
+       CAST(COALESCE(n_late, 0) AS BIGINT) AS n_late, CAST(COALESCE(n_late_partitions, 0) AS BIGINT) AS n_late_partitions,
+       CASE WHEN n_rows > 0 THEN CAST(n_late AS DOUBLE) / n_rows END AS late_share
+FROM r LEFT JOIN c USING (run_id)
+"""

@@ -33,6 +33,12 @@ def _examples(spark, data_dir, anchor, n_days, categories, regions=None):
     return snaps, cats, ex
 
 
+def _per_category(spark, found: DataFrame, cats) -> DataFrame:
+    """One row per category, with zeros for those that ``found`` lacks."""
+    grid = literal_table(spark, [(c,) for c in cats], "category string")
+    return grid.join(found, "category", "left").fillna(0)
+
+
 def window_dedup(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, n_days: int = WINDOW_DAYS,
                  categories=None) -> DataFrame:
     """Distinct examples of the window per category, with latest day and row count."""
@@ -45,14 +51,14 @@ def window_dedup_stats(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, n_
     """How much each category's window shrinks when repeated examples collapse."""
     snaps = snapshots(spark, data_dir)
     cats = resolve_categories(snaps, categories)
-    return dedup_stats(rolling_window_scan(snaps, anchor, n_days), cats)
+    return _per_category(spark, dedup_stats(rolling_window_scan(snaps, anchor, n_days), cats), cats)
 
 
 def window_class_balance(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, n_days: int = WINDOW_DAYS,
                          categories=None) -> DataFrame:
     """Examples, positives, negatives and P/N per category of the deduplicated window."""
-    _, _, ex = _examples(spark, data_dir, anchor, n_days, categories)
-    return bal.example_class_balance(ex)
+    _, cats, ex = _examples(spark, data_dir, anchor, n_days, categories)
+    return _per_category(spark, bal.example_class_balance(ex), cats)
 
 
 def positive_rate_by_profile_segment(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY,

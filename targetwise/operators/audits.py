@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from targetwise.defaults import WINDOW_DAYS
+from targetwise.functions.ratios import share
 from targetwise.sources.scans import window_days
 
 TEXT_FEATURES = ("age_range", "gender", "membership_tier", "acquisition_channel")
@@ -80,6 +82,31 @@ def late_rows_report(snapshots: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
+def stale_runs(scored: DataFrame, snapshots: DataFrame, loads: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
+    """Per training run: window rows, and those that landed after the run had first scored.
+
+    Only rows of ok loads count; a load at the very time of the first score is
+    not late. Snapshot rows are counted per load before anything is joined, and
+    each load's count then goes to the windows that cover its day.
+    """
+    runs = scored.groupBy("run_id").agg(F.first("category").alias("category"), F.first("anchor_day").alias("anchor_day"),
+                                        F.min("scored_at").alias("first_scored_at"))
+    first, last = scored.agg(F.date_sub(F.min("anchor_day"), n_days - 1)).scalar(), scored.agg(F.max("anchor_day")).scalar()
+    per_load = snapshots.where(F.col("snapshot_date").between(first, last)).groupBy("region", "snapshot_date", "load_id").agg(
+        F.count(F.lit(1)).alias("cnt"))
+    arrived = per_load.join(loads.where(F.col("status") == "ok").select("load_id", "loaded_at"), "load_id")
+    covered = arrived.withColumn("anchor_day", F.explode(F.sequence("snapshot_date", F.date_add("snapshot_date", n_days - 1))))
+    late = F.col("loaded_at") > F.col("first_scored_at")
+    per_partition = covered.join(runs, "anchor_day").groupBy("run_id", "region", "snapshot_date").agg(
+        F.sum("cnt").alias("n_rows"), F.coalesce(F.sum(F.when(late, F.col("cnt"))), F.lit(0)).alias("n_late"))
+    counts = per_partition.groupBy("run_id").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_late").alias("n_late"),
+                                                 F.count(F.when(F.col("n_late") > 0, 1)).alias("n_late_partitions"))
+    numbers = ("n_rows", "n_late", "n_late_partitions")
+    return runs.join(counts, "run_id", "left").select(
+        "run_id", "category", "anchor_day", "first_scored_at",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in numbers]).withColumn("late_share", share("n_late", "n_rows"))
+
+
 def duplicate_rows_report(snapshots: DataFrame) -> DataFrame:
     """Per region and day: rows, distinct rows over all columns, and exact repeats."""
     distinct_rows = snapshots.groupBy(*snapshots.columns).agg(F.count(F.lit(1)).alias("cnt"))

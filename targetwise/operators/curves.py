@@ -207,3 +207,23 @@ def decile_lift(rows: DataFrame, group_cols, score: str = "score", label: str =
         F.when(F.sum("n_positive").over(whole) > 0,
                F.sum("n_positive").over(upto) / F.sum("n_positive").over(whole).cast("double")).alias("cum_capture"),
     )
+
+
+def calibration_and_top_lift(rows: DataFrame, group_cols, score: str = "score", label: str = "label") -> DataFrame:
+    """Mean score beside positive rate per group, and how much richer in positives its top scores are.
+
+    The top is everything at or above the highest score that a tenth of the
+    group's rows reach, so equal scores are never separated. ``top_lift`` is its
+    positive rate over the group's, NULL without positives. Only rows labelled
+    0 or 1 count.
+    """
+    g = list(group_cols)
+    cum = cumulative_counts(score_histogram(rows, g, score, label), g)
+    reached = F.col("cum_p") + F.col("cum_n")
+    top = F.max_by(F.struct("cum_p", reached.alias("rows")), F.when(10 * reached >= F.col("total_p") + F.col("total_n"), F.col("score")))
+    out = cum.groupBy(*g).agg(F.sum(F.col("p") + F.col("n")).alias("n_rows"), F.sum("p").alias("n_positive"),
+                              F.sum(F.col("score") * (F.col("p") + F.col("n"))).alias("_scores"), top.alias("_top"))
+    rate = F.col("n_positive") / F.col("n_rows").cast("double")
+    return out.select(*g, F.col("n_rows").cast("bigint"), F.col("n_positive").cast("bigint"),
+                      (F.col("_scores") / F.col("n_rows")).alias("mean_score"), rate.alias("positive_rate"),
+                      F.when(F.col("n_positive") > 0, F.col("_top.cum_p") / F.col("_top.rows").cast("double") / rate).alias("top_lift"))

@@ -24,9 +24,9 @@ EXAMPLE_KEY = ("category", "user_id", "label", "age_range", "gender")
 
 def example_rows(window_rows: DataFrame, categories, features=PROFILE_FEATURES, fill_value: str = FILL_VALUE,
                  extra=()) -> DataFrame:
-    """Window rows as per-category examples, profile filled, repeats kept."""
+    """Window rows as per-category examples, repeats kept; only profile features are filled, others may be NULL."""
     keep = ["user_id", "snapshot_date", *extra, *features]
-    pruned = fill_missing_profile(window_rows.select(*keep, *[f"label_{c}" for c in categories]), features, fill_value)
+    pruned = fill_missing_profile(window_rows.select(*keep, *[f"label_{c}" for c in categories]), [f for f in features if f in PROFILE_FEATURES], fill_value)
     return unpivot_labels(pruned, categories, keep)
 
 

@@ -35,8 +35,7 @@ from targetwise.functions.literals import literal_table
 
 log = logging.getLogger(__name__)
 
-SET_COLUMNS = ["category", "user_id", "label", "age_range", "gender", "day", "split"]
-EXAMPLE_KEY = ["anchor_day", "category", "user_id", "label", "age_range", "gender"]
+SET_COLUMNS = ["category", "user_id", "label", *PROFILE_FEATURES, "day", "split"]
 
 
 @dataclass
@@ -61,8 +60,8 @@ def anchored_examples(snapshots: DataFrame, anchors, n_days: int = WINDOW_DAYS,
                       features=PROFILE_FEATURES, by=()) -> DataFrame:
     """Deduplicated examples per anchor day and category.
 
-    Columns: anchor_day, ``by`` columns, category, user_id, label, age_range,
-    gender, day, n_rows. ``by`` (for example ``("region",)``) builds separate
+    Columns: anchor_day, ``by`` columns, category, user_id, label, the
+    features, day, n_rows. ``by`` (for example ``("region",)``) builds separate
     windows per value, each as if only its own rows existed.
     """
     anchors = sorted({as_date(a) for a in anchors})
@@ -99,7 +98,8 @@ def window_balance(examples: DataFrame, by=()) -> DataFrame:
 
 def pooled_sets_from_examples(examples: DataFrame, categories, np_ratio: float = NP_RATIO, seed: int = SEED,
                               test_share: float = TEST_SHARE, validation_share: float = VALIDATION_SHARE,
-                              user_disjoint: bool = False, fraction: DataFrame | None = None, by=()) -> TrainingSets:
+                              user_disjoint: bool = False, fraction: DataFrame | None = None, by=(),
+                              features=PROFILE_FEATURES) -> TrainingSets:
     """Assign splits to anchored examples.
 
     ``fraction`` optionally supplies the negative sampling fraction per
@@ -119,23 +119,27 @@ def pooled_sets_from_examples(examples: DataFrame, categories, np_ratio: float =
     # Per-region fractions grow with the regions, so adaptive execution decides.
     joined = examples.join(F.broadcast(frac) if not by else frac, keys, "inner")
     user_key = ["anchor_day", "category", "user_id"] if user_disjoint else None
-    split = split_column("label", "fraction", EXAMPLE_KEY, seed, test_share, validation_share, user_key)
+    example_key = ["anchor_day", "category", "user_id", "label", *features]
+    split = split_column("label", "fraction", example_key, seed, test_share, validation_share, user_key)
     sets = joined.withColumn("split", split).where(F.col("split").isNotNull())
-    return TrainingSets(sets.select("anchor_day", *by, *SET_COLUMNS), balance)
+    return TrainingSets(sets.select("anchor_day", *by, "category", "user_id", "label", *features, "day", "split"), balance)
 
 
 def pooled_training_sets(snapshots: DataFrame, anchor, n_days: int = WINDOW_DAYS, categories=None,
                          np_ratio: float = NP_RATIO, seed: int = SEED, regions=None, user_disjoint: bool = False,
                          test_share: float = TEST_SHARE, validation_share: float = VALIDATION_SHARE,
-                         by=()) -> TrainingSets:
+                         by=(), features=PROFILE_FEATURES) -> TrainingSets:
     """Pooled-window sets for one anchor; see the module docstring.
 
+    An example is a distinct (user_id, label, ``features``), NULLs equal.
+
     With ``by=("region",)`` each region gets the sets it would get alone:
     its own class balance, and the same draws as a run over its rows only.
     """
     cats = resolve_categories(snapshots, categories)
-    ex = anchored_examples(snapshots, [anchor], n_days, cats, regions, by=by)
-    return pooled_sets_from_examples(ex, cats, np_ratio, seed, test_share, validation_share, user_disjoint, by=by)
+    ex = anchored_examples(snapshots, [anchor], n_days, cats, regions, features, by)
+    return pooled_sets_from_examples(ex, cats, np_ratio, seed, test_share, validation_share, user_disjoint, by=by,
+                                     features=features)
 
 
 def multi_anchor_sets(snapshots: DataFrame, anchors, n_days: int = WINDOW_DAYS, categories=None,

@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("user_snapshots", "snapshot_loads", "category_catalog", "scored_examples")
+TABLES = ("user_snapshots", "snapshot_loads", "category_catalog", "scored_examples", "scored_profiles")
 
 
 @pytest.fixture(scope="session")

@@ -113,7 +113,7 @@ def test_scoring_by_feature_values_equals_row_scoring(spark, fashion_sets):
 
 def test_evaluation_equals_row_level_areas(spark, fashion_sets, scratch):
     layout = tr.RunLayout(scratch)
-    fits = tr.fit_and_save(spark, fashion_sets, [(None, "fashion")], "2020-10-31", layout, SMALL)
+    fits = tr.fit_and_save(spark, fashion_sets, ["fashion"], "2020-10-31", layout, SMALL)
     model = PipelineModel.load(fits.first()["model_path"])
     want = curves.grouped_auc(M.score(model, fashion_sets), ["category", "split"]).collect()
     got = tr.evaluate(spark, fashion_sets, fits).collect()
@@ -190,3 +190,63 @@ def test_scoring_reads_the_snapshots_once(spark, sf001, scratch):
     scored = jobs.score_users_for_targeting(spark, sf001, params=SMALL, model_root=scratch)
     plan = scored._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("FileScan") == 1
+
+
+def test_numbers_are_split_by_size(spark):
+    """Invented users; only how many orders they have, or that it is unknown, tells who responds."""
+    rows = spark.createDataFrame([("F", None if i % 5 == 0 else i % 400, float("nan") if i % 7 == 0 else i * 0.25, int(i % 5 == 0 or i % 400 > 300))
+                                  for i in range(4000)], "gender string, orders int, spend double, label int")
+    features = ("orders", "gender", "spend")
+    model, n = M.gbt_train(rows, features, SMALL)
+    assert n == 4000 and M.model_features(model) == list(features)
+    plain = M.gbt_pipeline(features, SMALL, numbers=["orders", "spend"]).fit(rows)
+    scored = [M.score(m, rows).orderBy("spend", "orders", "label").toPandas() for m in (model, plain)]
+    assert (scored[0]["score"] - scored[1]["score"]).abs().max() < 1e-12
+    area = curves.grouped_auc(M.score(model, rows), ["gender"]).first()["roc_auc"]
+    assert area > 0.98
+
+
+def test_numeric_training_run(spark, scratch):
+    """Invented rows: spend alone decides the label; a feature that is missing fails every category."""
+    rows = [dict(user_day(i, "2020-10-31", int(i % 200 > 120), None, "F"), spend_30d=None if i % 200 == 150 else float(i % 200))
+            for i in range(3000)]
+    table = snapshot_rows(spark, rows + rows[:50])
+    table.write.parquet(f"{scratch}/user_snapshots.parquet")
+    run = dict(categories=["fashion", "toys"], params=SMALL, n_days=3)
+    out = {(r["category"], r["split"]): r for r in
+           jobs.numeric_feature_training_run(spark, scratch, output=f"{scratch}/a", **run).collect()}
+    assert len(out) == 6 and {r["status"] for (c, _), r in out.items() if c == "toys"} == {"failed"}
+    assert all(out["fashion", s]["roc_auc"] > 0.95 for s in ("train", "validation", "test"))
+    assert sum(r["n_positive"] for (c, _), r in out.items() if c == "fashion") == sum(i % 200 > 120 for i in range(3000))
+    missing = jobs.numeric_feature_training_run(spark, scratch, output=f"{scratch}/b", features=("gender", "height"), **run)
+    assert {r["status"] for r in missing.collect()} == {"failed"} and missing.count() == 6
+
+
+def test_a_bad_label_column_fails_its_category_alone(spark, scratch):
+    """Labels that are no numbers, made up for the test."""
+    rows = snapshot_rows(spark, [user_day(i, "2020-10-31", i % 2, "a", "F" if i % 3 else "M") for i in range(400)])
+    rows = rows.withColumn("label_sports", F.lit("yes"))
+    layout = tr.RunLayout(scratch)
+    out = tr.training_run(spark, rows, ["sports", "fashion"], "2020-10-31", layout, params=SMALL).collect()
+    assert {(r["category"], r["status"]) for r in out} == {("sports", "failed"), ("fashion", "ok")}
+    assert tr.finished_categories(spark, layout, ["sports", "fashion"], "2020-10-31") == ["fashion"]
+
+
+def test_a_stopped_run_keeps_what_it_has_finished(spark, scratch, monkeypatch):
+    rows = snapshot_rows(spark, [dict(user_day(i, "2020-10-31", i % 2, "a", "F"), label_beauty=i % 2) for i in range(300)])
+    layout, cats, save = tr.RunLayout(scratch), ["fashion", "beauty"], tr.save_model
+
+    def stop(model, path):
+        if "beauty" in path:
+            raise KeyboardInterrupt
+        save(model, path)
+
+    monkeypatch.setattr(tr, "MAX_CONCURRENT_FITS", 1)
+    monkeypatch.setattr(tr, "save_model", stop)
+    with pytest.raises(KeyboardInterrupt):
+        tr.training_run(spark, rows, cats, "2020-10-31", layout, params=SMALL)
+    monkeypatch.setattr(tr, "save_model", save)
+    assert tr.finished_categories(spark, layout, cats, "2020-10-31") == ["fashion"]
+    before = tr.read_summary(spark, layout).collect()
+    after = tr.resume_training_run(spark, rows, cats, "2020-10-31", layout, params=SMALL).collect()
+    assert len(after) == 6 and {tuple(r) for r in before} < {tuple(r) for r in after}
