@@ -6,7 +6,6 @@ import re
 import struct
 from base64 import b64decode
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from targetwise.llm.batches import kept
+
 # What a text is cut into before any merge: contractions, words, numbers, signs and white space, which is that of
 # Unicode (the libraries for patterns also count four separators of ASCII).
 _SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
@@ -118,11 +119,6 @@ def _blocks(text: str) -> Iterator[str]:
         yield text[start:]
 
 
-@lru_cache(maxsize=1)
-def _encoder(model: bytes) -> _Encoder:
-    return _Encoder(model)
-
-
 def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
     """Add ``ids``, the token ids of the whole ``text``, to ``docs(text)``.
 
@@ -135,7 +131,7 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def of(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(model)
+        encoder = kept(_Encoder, model)
         found = [encoder.ids(text.as_py() or "") for text in texts]
         ends = np.cumsum([0, *map(len, found)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))

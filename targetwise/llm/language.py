@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from targetwise.llm.batches import kept
+
 DIMENSIONS = 1024
 SEED = 7
 UNKNOWN = "und"
@@ -71,11 +72,6 @@ class _Encoder:
         return [self.rows[key] for key in keys]
 
 
-@lru_cache(maxsize=1)
-def _encoder(dimensions: int) -> _Encoder:
-    return _Encoder(dimensions)
-
-
 def learn_profiles(docs: DataFrame, dimensions: int = DIMENSIONS) -> dict[str, np.ndarray]:
     """Unit profile vector of each language in ``docs(text, lang)``.
 
@@ -85,7 +81,7 @@ def learn_profiles(docs: DataFrame, dimensions: int = DIMENSIONS) -> dict[str, n
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sums, waiting = _encoder(dimensions), {}, {}
+        encoder, sums, waiting = kept(_Encoder, dimensions), {}, {}
 
         def add(lang: str) -> None:
             keys, shares = (np.concatenate(x) for x in zip(*waiting.pop(lang)))
@@ -131,7 +127,7 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
         for text in texts:
             keys = counts = ()
             if text.is_valid and names:
-                encoder = _encoder(matrix.shape[1])
+                encoder = kept(_Encoder, matrix.shape[1])
                 keys, counts = encoder.triples(text.as_py())
             if not len(keys):
                 langs.append(UNKNOWN), scores.append(0.0)

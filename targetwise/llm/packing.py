@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from targetwise.llm.batches import short_batches
+from targetwise.llm.batches import kept, short_batches
 from targetwise.session import checkpoint
 
 CAPACITY = 1024
@@ -92,11 +91,6 @@ class _Ids:
             return self.first[first] + b"".join(map(self.later.__getitem__, rest))
 
 
-@lru_cache(maxsize=1)
-def _ids(vocabulary: str) -> _Ids:
-    return _Ids(vocabulary)
-
-
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` of ``docs(doc_id, text)``.
 
@@ -111,7 +105,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
 
     @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
     def of(texts: pa.Array) -> pa.Array:
-        encode, found = _ids(vocabulary), []
+        encode, found = kept(_Ids, vocabulary), []
         for text in texts:
             ids = encode(text.as_py() or "") + end
             n = len(ids) // 4
