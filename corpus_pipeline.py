@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from targetwise.llm import exact, language, mixing, packing, simhash
@@ -26,8 +26,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     profiles = language.learn_profiles(docs)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, profiles)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    found = language.identify(_wrapped(docs, "text"), profiles)
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its target share, in training order."""
-    return mixing.mix(docs)
+    return mixing.mix(_wrapped(docs, "doc_id", "text", "source")).select("row.*")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,6 +50,11 @@ def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def _wrapped(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """Each document whole in column ``row``, beside what an operator reads, so that no name clashes with its own."""
+    return docs.select(F.struct(*docs.columns).alias("row"), *columns)
+
+
 def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Drop the rows that ``find`` returns.
 
@@ -57,9 +62,9 @@ def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFra
     Parquet files that ``docs`` was read from, after its id.
     """
     place = F.struct("doc_id", F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
-    placed = docs.select("*", place.alias("place"))
-    dropped = find(placed.select(F.col("place").alias("doc_id"), "text"))
-    return placed.join(dropped.select(F.col("doc_id").alias("place")), "place", "left_anti").select(*docs.columns)
+    dropped = find(docs.select(place.alias("doc_id"), "text"))
+    return _wrapped(docs, place.alias("place")).join(
+        dropped.select(F.col("doc_id").alias("place")), "place", "left_anti").select("row.*")
 
 
 STAGES = [
