@@ -74,3 +74,27 @@ def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 400).selectExpr("id * 7 % 401 a", "(id + 1) * 7 % 401 b").repartition(5)
     found = connected_components(chain).collect()
     assert len(found) == 399 and {r.root for r in found} == {1}
+
+
+STORY = "".join(f"<p>Paragraph {i} tells the story, with enough words in it to read as plain prose, one after another.</p>" for i in range(6))
+LINES = [f"Paragraph {i} tells the story, with enough words in it to read as plain prose, one after another." for i in range(6)]
+
+
+# Invented pages: the story, and what stands around or within it.
+@pytest.mark.parametrize("page", [
+    f"<div>{STORY}</div><article><p>Teaser one</p></article>",
+    *[f"<article>{STORY}<div {name}><p>Something else, that nobody asked for.</p></div></article>" for name in (
+        'class="ad-slot-3"', 'class="subscribe-now"', 'class="comments-section"', 'id="comment-12"')],
+    f'<article>{STORY}<ul><li><a href="/a">Another story</a><li><a href="/b">One more story</a></ul></article>',
+    f'<div class="content-sidebar-wrap has-sidebar"><main>{STORY}</main></div>',
+    f'<div class="post comments-open">{STORY}</div>',
+    "<div>" * 4000 + STORY + "</div>" * 4000,
+    f"<article>{STORY}</article>" + "<div><b>" * 4000,
+])
+def test_only_the_story_is_kept(page):
+    assert html_text.main_text(page).split("\n") == LINES
+
+
+def test_a_stray_quote_ends_no_tag():
+    assert html_text.main_text(f'<article>{STORY}<p>See <a title="5" disk" href=x>the disk</a>, and <i title="a > b">more</i> of it.</p></article>').split(
+        "\n") == [*LINES, "See the disk, and more of it."]
