@@ -175,11 +175,12 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms:
     with short_batches(docs.sparkSession):
         parts = rows.withColumn("text", F.col("text").cast("binary")).mapInArrow(
             _count, "lang string, source string, term string, n long, n_docs long").repartition("lang", "term")
-        # Most terms are rare. Both uses of the parts share one exchange, and the kept terms of a partition are a small table.
+        # Most terms are rare. Both uses of the parts take the same columns, so that Spark counts the texts once, and the
+        # kept terms of a partition are a small table.
         kept = parts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("n_docs")).where(
             F.col("n_docs") >= least_docs).drop("n_docs")
         counts = checkpoint(parts.join(kept.hint("shuffle_hash"), ["lang", "term"]).groupBy(
-            "lang", "term", "lang_n", "source").agg(F.sum("n").alias("n")))
+            "lang", "term", "lang_n", "source").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")))
     langs = counts.groupBy("lang", "term").agg(F.sum("n").alias("n")).groupBy("lang").agg(
         F.count("*").alias("terms"), F.sum("n").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
