@@ -174,11 +174,12 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms:
     rows = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
     with short_batches(docs.sparkSession):
         parts = rows.withColumn("text", F.col("text").cast("binary")).mapInArrow(
-            _count, "lang string, source string, term string, n long, n_docs long").repartition("lang", "term")
-        # Most terms are rare. Both uses of the parts take the same columns, so that Spark counts the texts once, and the
-        # kept terms of a partition are a small table.
-        kept = parts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("n_docs")).where(
-            F.col("n_docs") >= least_docs).drop("n_docs")
+            _count, "lang string, source string, term string, n long, n_docs long").where(
+            "lang is not null and term is not null").repartition("lang", "term")
+        # Most terms are rare. Both uses of the parts take the same columns and the filter that the join would add to one
+        # of them, so that Spark counts the texts once. The kept terms of a partition are a small table.
+        kept = parts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("n_docs"), F.count("source").alias("parts")).where(
+            (F.col("n_docs") >= least_docs) & (F.col("parts") > 0)).drop("n_docs", "parts")
         counts = checkpoint(parts.join(kept.hint("shuffle_hash"), ["lang", "term"]).groupBy(
             "lang", "term", "lang_n", "source").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")))
     langs = counts.groupBy("lang", "term").agg(F.sum("n").alias("n")).groupBy("lang").agg(
