@@ -27,7 +27,7 @@ FILL_VALUE = "unknown"
 LABEL_PREFIX = "label_"
 # Boosted-tree settings of the production model.
 GBT_PARAMS = {"maxDepth": 12, "maxIter": 210, "maxBins": 32, "minInstancesPerNode": 512}
-# Trainer resources of the production model.
-GBT_RESOURCES = {"maxMemoryInMB": 2048, "cacheNodeIds": True}
+# Trainer resources of the production model. A cache of node ids would cost every level of a tree more than it saves.
+GBT_RESOURCES = {"maxMemoryInMB": 2048}
 # Names of the three splits, in report order.
 SPLITS = ("train", "validation", "test")
