@@ -42,8 +42,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Batches are first contracted where they lie. The rest alternates two steps:
     each node passes its larger neighbours to its smallest one, then its smaller
-    ones. Minima are combined before each shuffle, so a node with very many
-    links is never gathered in one task. Every step ends in a reliable
+    ones. Minima are combined before each shuffle. The joins with them meet all
+    links of a node, streamed and never held together; adaptive execution
+    splits them if they outgrow a task. Every step ends in a reliable
     checkpoint; the loop stops when the links no longer change.
     """
     edges = (

@@ -28,16 +28,19 @@ def digests(docs: DataFrame) -> DataFrame:
 
 
 def catalog(rows: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Distinct digests seen more than once, with the id that stays and the number of copies.
+    """Every distinct digest, with the id that stays (``keep_id``) and the number of copies (``group_size``).
 
-    ``history`` is such a catalog over earlier deliveries, singletons included;
-    its winners and counts are carried on.
+    ``rows`` come from ``digests``. ``history`` is the catalog of all earlier
+    deliveries: a text that it holds keeps its id there, and copies add up. So
+    the result, written as a table, is the history of the next delivery.
     """
     seen = rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    if history is not None:
-        seen = seen.unionByName(history.select("digest", "keep_id", "group_size")).groupBy("digest").agg(
-            F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-    return seen.where("group_size > 1")
+    if history is None:
+        return seen
+    earlier = history.select("digest", F.col("keep_id").alias("first_id"), F.col("group_size").alias("copies"))
+    return seen.join(earlier, "digest", "full").select(
+        "digest", F.when(F.col("copies").isNull(), F.col("keep_id")).otherwise(F.col("first_id")).alias("keep_id"),
+        (F.coalesce("group_size", F.lit(0)) + F.coalesce("copies", F.lit(0))).alias("group_size"))
 
 
 def _word(i: int) -> Column:
@@ -77,7 +80,7 @@ def _build(keys: pd.DataFrame) -> pd.DataFrame:
 
 
 def perfect_hash(keys: DataFrame, shards: int) -> DataFrame:
-    """One row per key of ``catalog``: its slot, its full digest, the winner, and its bucket's pilot."""
+    """One row per row of ``keys``, a part of a catalog: its slot, its full digest, the winner, and its bucket's pilot."""
     id_type = keys.schema["keep_id"].dataType.simpleString()
     return keys.select(*_place(shards), _word(2).alias("x"), (_word(3) + 1).alias("y"), "digest", "keep_id",
                        "group_size").groupBy("shard").applyInPandas(
@@ -98,10 +101,13 @@ def exact_duplicates(docs: DataFrame, history: DataFrame | None = None) -> DataF
     Null counts as empty text. Repeated rows each stay in the result; when an
     id is repeated, every row that carries the largest id is ``kept``. A group
     whose ids are all null keeps its rows. Other columns are ignored.
+
+    With ``history``, the ``catalog`` of earlier deliveries, a text delivered
+    before is a repeat of the row that stayed then, also if it occurred once.
     """
     with short_batches(docs.sparkSession):
         rows = checkpoint(digests(docs))
-    seen = checkpoint(catalog(rows, history))
+    seen = checkpoint(catalog(rows, history).where("group_size > 1"))
     shards = seen.count() // SHARD_KEYS + 1
     table = checkpoint(perfect_hash(seen, shards))
     pilots = table.select("shard", "bucket", "pilot", "n").distinct()

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from targetwise.llm.batches import kept
 
 DIMENSIONS = 1024
 SEED = 7
@@ -21,18 +21,27 @@ _BLOCK = 1 << 20
 _TEXTS = 500
 
 
+@cache
+def _lower_letters() -> np.ndarray:
+    """Each character's lower-case letter, or 0 if it is none."""
+    lower = np.zeros(0x110000, np.int32)
+    for code in range(0x110000):
+        if (char := chr(code)).isalpha():
+            lower[code] = ord(low) if len(low := char.lower()) == 1 else code
+    return lower
+
+
 class _Encoder:
-    """Vectors of letter triples: the letters' random signs, shifted by place and multiplied."""
+    """Vectors of letter triples: the letters' random signs, shifted by place and multiplied.
+
+    Each task has its own and drops it at its end, since Python workers outlive their tasks.
+    """
 
     def __init__(self, dimensions: int):
         self.dimensions = dimensions
         self.letters: dict[int, np.ndarray] = {}
         self.rows: dict[int, int] = {}
         self.table = np.empty((1024, dimensions), np.int8)
-        self.lower = np.zeros(0x110000, np.int64)
-        for code in range(0x110000):
-            if (char := chr(code)).isalpha():
-                self.lower[code] = ord(low) if len(low := char.lower()) == 1 else code
 
     def letter(self, code: int) -> np.ndarray:
         if code not in self.letters:
@@ -44,8 +53,8 @@ class _Encoder:
         """Distinct letter triples of a text and their counts; any run of other characters is one gap."""
         found = []
         for i in range(0, len(text), _BLOCK):
-            codes = self.lower[np.frombuffer(text[i : i + _BLOCK].encode("utf-32-le", "replace"), np.uint32)]
-            codes = np.r_[0, codes, 0]
+            codes = _lower_letters()[np.frombuffer(text[i : i + _BLOCK].encode("utf-32-le", "replace"), np.uint32)]
+            codes = np.r_[0, codes.astype(np.int64), 0]
             codes = codes[np.r_[True, (codes[1:] != 0) | (codes[:-1] != 0)]]
             if len(codes) > 2:
                 found.append(codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:])
@@ -81,7 +90,7 @@ def learn_profiles(docs: DataFrame, dimensions: int = DIMENSIONS) -> dict[str, n
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sums, waiting = kept(_Encoder, dimensions), {}, {}
+        encoder, sums, waiting = _Encoder(dimensions), {}, {}
 
         def add(lang: str) -> None:
             keys, shares = (np.concatenate(x) for x in zip(*waiting.pop(lang)))
@@ -121,13 +130,11 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
     names = list(profiles)
     matrix = np.array([profiles[n] for n in names])
 
-    @F.arrow_udf("lang_pred string, score double")
-    def of(texts: pa.Array) -> pa.Array:
+    def predict(texts: pa.Array, encoder: _Encoder) -> pa.Array:
         langs, scores = [], []
         for text in texts:
             keys = counts = ()
             if text.is_valid and names:
-                encoder = kept(_Encoder, matrix.shape[1])
                 keys, counts = encoder.triples(text.as_py())
             if not len(keys):
                 langs.append(UNKNOWN), scores.append(0.0)
@@ -138,5 +145,11 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
             langs.append(names[best]), scores.append(float(min(1.0, max(0.0, cosines[best]))))
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
+    @F.arrow_udf("lang_pred string, score double")
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _Encoder(matrix.shape[-1])
+        for texts in batches:
+            yield predict(texts, encoder)
+
     return docs.withColumn("lang_found", of("text")).select(
         *docs.columns, "lang_found.lang_pred", "lang_found.score")

@@ -80,5 +80,6 @@ def find_secrets(docs: DataFrame, ledger: str) -> DataFrame:
     kinds = F.coalesce("spans.kind", F.array().cast("array<int>"))
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{rule[0]}")
               for i, rule in enumerate(RULES)]
-    return paths.join(found.select("blob", "spans"), "blob", "left").select(
+    # Two scans at once may both have added a text.
+    return paths.join(found.select("blob", "spans").dropDuplicates(["blob"]), "blob", "left").select(
         "doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))

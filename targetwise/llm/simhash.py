@@ -89,7 +89,7 @@ def _link(fps: np.ndarray, distance: int) -> list[tuple[np.ndarray, np.uint64]]:
 
 
 def _links(distance: int):
-    """Function over rows sorted by key: links within each key's run, linear in its length."""
+    """Function over rows sorted by key: links within each key's run, each member against those not yet reached."""
 
     def of(fps: np.ndarray) -> Iterator[tuple[np.ndarray, np.uint64]]:
         if len(fps := np.unique(fps)) > 1:
