@@ -17,8 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from targetwise.defaults import LABEL_PREFIX
 from targetwise.operators import curves
+from targetwise.operators.balance import class_counts
 from targetwise.sources.tables import LOADS_SCHEMA, SCORED_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from targetwise.streaming.sources import stream_table
 from targetwise.sources.sinks import write_partitioned
@@ -84,13 +84,8 @@ def daily_class_counts(spark: SparkSession, source: str, sink: str, checkpoint:
                        max_files_per_trigger: int | None = None, trigger_once: bool = True):
     """Keep per-category, per-day label counts current in ``sink`` (partitioned by category and day)."""
     rows = stream_table(spark, source, SNAPSHOT_SCHEMA, max_files_per_trigger)
-    pairs = F.array(*[F.struct(F.lit(c).alias("category"), F.col(f"{LABEL_PREFIX}{c}").alias("label")) for c in categories])
-    long = rows.select("snapshot_date", F.inline(pairs))
-    lab = F.col("label")
-    counts = long.groupBy("category", "snapshot_date").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(lab == 1, 1)).alias("n_positive"),
-        F.count(F.when(lab == 0, 1)).alias("n_negative"), F.count(F.when(lab.isNull(), 1)).alias("n_null"),
-        F.count(F.when(~lab.isin(0, 1), 1)).alias("n_invalid"))
+    # One row of state per day holds the counts of all categories.
+    counts = class_counts(rows, categories, ["snapshot_date"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _replace_partitions(batch, sink, ["category", "snapshot_date"])
@@ -130,24 +125,25 @@ def run_metrics(spark: SparkSession, source: str, state: str, checkpoint: str,
                 max_files_per_trigger: int | None = None, trigger_once: bool = True):
     """Keep counts and exact areas per run and split current while scored rows stream in.
 
-    Each batch adds its score histogram (counts per run, split and score) as
-    partition ``batch_id`` of ``<state>/histogram`` (replaced on replay), then
-    recomputes the metrics of the runs and splits it touched from all their
-    histogram rows into ``<state>/metrics``, replacing those partitions.
+    Each batch adds its score histogram (counts per run, split and score) to
+    ``<state>/histogram``, partitioned by run and batch (replaced on replay).
+    It then reads the histograms of the runs it touched, and no others, and
+    replaces the metrics of the touched runs and splits in ``<state>/metrics``.
     """
     scored = stream_table(spark, source, SCORED_SCHEMA, max_files_per_trigger)
     hist_path, metrics_path = f"{state}/histogram", f"{state}/metrics"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         part = curves.score_histogram(batch, ["run_id", "split"]).withColumn("batch_id", F.lit(batch_id))
-        _replace_partitions(part, hist_path, ["batch_id"])
+        _replace_partitions(part, hist_path, ["run_id", "batch_id"])
         try:
             hist = batch.sparkSession.read.schema(part.schema).parquet(hist_path)
         except AnalysisException:
             # No labelled row has come yet, so nothing is written.
             hist = part
         touched = batch.select("run_id", "split").distinct()
-        current = hist.join(touched, ["run_id", "split"], "left_semi").groupBy("run_id", "split", "score").agg(
+        runs = [r["run_id"] for r in touched.select("run_id").distinct().collect()]
+        current = hist.where(F.col("run_id").isin(runs)).join(touched, ["run_id", "split"], "left_semi").groupBy("run_id", "split", "score").agg(
             F.sum("p").alias("p"), F.sum("n").alias("n"))
         areas = curves.areas_from_cumulative(curves.cumulative_counts(current, ["run_id", "split"]), ["run_id", "split"])
         # A run and split seen only with unlabelled rows still gets a row, with zero counts.

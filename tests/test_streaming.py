@@ -1,11 +1,12 @@
 """Streaming jobs: final tables equal their batch counterparts, also across a stop and restart."""
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
 from targetwise.jobs import scores as score_jobs, snapshots as snap_jobs, training_sets as set_jobs
-from targetwise.sources.tables import SCORED_SCHEMA, SNAPSHOT_COLUMNS
+from targetwise.sources.tables import SCORED_SCHEMA, SNAPSHOT_COLUMNS, read_table
 from targetwise.streaming import incremental as inc
 from targetwise.streaming import jobs as S
 from tests.builders import snapshot_rows, user_day
@@ -119,3 +120,20 @@ def test_run_metrics_start_with_unlabelled_rows(spark, sf001, scratch):
     S.run_metrics(spark, table, f"{scratch}/state", f"{scratch}/log")
     found = spark.read.parquet(f"{scratch}/state/metrics")
     assert found.count() > 0 and found.where("n_positive + n_negative > 0").count() == 0
+
+
+def test_run_metrics_read_only_the_runs_of_a_batch(spark, sf001, scratch):
+    source, state, log = f"{scratch}/scored", f"{scratch}/state", f"{scratch}/log"
+    scored = read_table(spark, sf001, "scored_examples")
+    first, second = sorted(r["run_id"] for r in scored.select("run_id").distinct().limit(2).collect())
+    scored.where(F.col("run_id") == first).write.parquet(source)
+    S.run_metrics(spark, source, state, log)
+    before = S.read_run_metrics(spark, state).collect()
+    # Damaged on purpose: a batch of another run must not open this file.
+    for file in glob.glob(f"{state}/histogram/run_id={first}/**/*.parquet", recursive=True):
+        with open(file, "wb") as out:
+            out.write(b"not a table")
+    scored.where(F.col("run_id") == second).write.mode("append").parquet(source)
+    S.run_metrics(spark, source, state, log)
+    after = S.read_run_metrics(spark, state).collect()
+    assert {r["run_id"] for r in after} == {first, second} and set(before) < set(after)
