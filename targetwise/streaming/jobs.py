@@ -1,11 +1,10 @@
 """Streaming jobs: snapshot ingest, running label counts, load arrivals and run metrics.
 
 Each job is a Structured Streaming query with a checkpoint folder, so a stopped
-job restarts where it left off. Sinks are exactly-once: the ingest uses the
-file sink (its commit log skips replayed batches); aggregate tables are
-written from ``foreachBatch`` by replacing exactly the partitions a batch
-touched, which makes a replayed batch rewrite identical rows. With no
-watermark, late rows update their own day however late they arrive.
+job restarts where it left off. Sinks are exactly-once: tables are written
+from ``foreachBatch`` by replacing exactly the partitions a batch touched,
+which makes a replayed batch rewrite identical rows. With no watermark, late
+rows update their own day however late they arrive.
 
 The jobs run with an ``availableNow`` trigger by default: process what has
 landed, then stop; schedule them to keep tables current.
@@ -14,9 +13,11 @@ landed, then stop; schedule them to keep tables current.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from targetwise.functions.digests import row_digest
 from targetwise.operators import curves
 from targetwise.operators.balance import class_counts
 from targetwise.sources.tables import LOADS_SCHEMA, SCORED_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
@@ -30,19 +31,8 @@ ARRIVALS_SCHEMA = ("n_ok bigint, n_failed bigint, first_ok_at timestamp_ntz, las
 RUN_METRICS_SCHEMA = "n_positive bigint, n_negative bigint, roc_auc double, pr_auc double, run_id string, split string"
 
 
-STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-IN_MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keep large streaming state in RocksDB instead of executor memory.
-
-    Only a session still on the in-memory default is switched; a restarted
-    query keeps the provider recorded in its checkpoint.
-    """
-    if spark.conf.get(STATE_PROVIDER_CONF, IN_MEMORY_PROVIDER) == IN_MEMORY_PROVIDER:
-        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+# Rows that one task of the ingest compares and writes, about.
+ROWS_PER_TASK = 300_000
 
 
 def _run(query_builder, checkpoint: str, trigger_once: bool = True):
@@ -63,17 +53,45 @@ def snapshot_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str
     """Stream snapshot rows into a table partitioned by region and day, dropping exact repeats.
 
     A row equal to one already written (in this or any earlier batch) is
-    dropped; doubles compare by value (0.0 equals -0.0). The set of seen rows
-    lives in the streaming state store, kept in RocksDB (see
-    ``use_disk_backed_state``). Nothing is dropped for lateness.
+    dropped; doubles compare by value (0.0 equals -0.0). Nothing is dropped for
+    lateness. The table itself is the memory of what was seen: a batch is
+    compared with the digests of the rows that earlier batches wrote to its
+    regions and days, and no other state is kept. Below each region and day,
+    the rows of a batch have a folder of their own, which a replay replaces.
     """
-    use_disk_backed_state(spark)
     rows = stream_table(spark, source, SNAPSHOT_SCHEMA, max_files_per_trigger)
-    keyed = rows.withColumn("_spend_key", F.col("spend_30d") + F.lit(0.0))
-    key = [c for c in SNAPSHOT_COLUMNS if c != "spend_30d"] + ["_spend_key"]
-    distinct_rows = keyed.dropDuplicates(key).drop("_spend_key")
-    builder = distinct_rows.writeStream.format("parquet").partitionBy("region", "snapshot_date").option("path", sink)
-    return _run(builder, checkpoint, trigger_once)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # One row per region and day of the batch.
+        sizes = batch.groupBy("region", "snapshot_date").agg(F.count(F.lit(1)).alias("n")).collect()
+        earlier = _written_before(batch.sparkSession, sink, batch_id)
+        if earlier is not None:
+            touched = earlier.where(_one_of("region", {r["region"] for r in sizes}) & _one_of("snapshot_date", {r["snapshot_date"] for r in sizes}))
+            seen = touched.select(*row_digest(touched, SNAPSHOT_COLUMNS))
+            batch = batch.select("*", *row_digest(batch, SNAPSHOT_COLUMNS)).join(seen, seen.columns, "left_anti")
+        # One shuffle both brings equal rows together and gathers those of a region and day into few files.
+        # Ranges of even size keep a task small however many rows a batch, or one of its days, has.
+        slots = 1 + max((r["n"] for r in sizes), default=0) // ROWS_PER_TASK
+        tasks = 1 + sum(r["n"] for r in sizes) // ROWS_PER_TASK
+        slot = F.pmod(row_digest(batch, SNAPSHOT_COLUMNS)[0], F.lit(slots)).alias("_slot")
+        distinct_rows = batch.select(*SNAPSHOT_COLUMNS, slot).repartitionByRange(tasks, "region", "snapshot_date", "_slot").distinct()
+        (distinct_rows.drop("_slot").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("region", "snapshot_date", "batch_id").parquet(sink))
+
+    return _run(rows.writeStream.foreachBatch(write), checkpoint, trigger_once)
+
+
+def _one_of(column: str, values) -> Column:
+    found = F.col(column).isin(*[v for v in values if v is not None])
+    return found | F.col(column).isNull() if None in values else found
+
+
+def _written_before(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
+    if batch_id == 0:
+        return None
+    schema = T.StructType([*SNAPSHOT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(sink).where(F.col("batch_id") < batch_id)
 
 
 def read_ingested(spark: SparkSession, sink: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import os
 
 from pyspark.sql import functions as F
 
@@ -30,6 +31,27 @@ def test_ingest_survives_restart(spark, sf001, scratch):
     assert rows(got.toPandas()) == rows(snaps.select(*SNAPSHOT_COLUMNS).distinct().toPandas())
 
 
+def test_ingest_keeps_no_rows_beside_its_table(spark, scratch):
+    source, sink, log = f"{scratch}/source", f"{scratch}/sink", f"{scratch}/log"
+    days = [user_day(1, "2020-10-30", 1, spend_30d=0.0), user_day(1, "2020-10-30", 1, spend_30d=-0.0), user_day(1, "2020-10-31", None, "a"),
+            user_day(1, "2020-10-31", None, None, "a")]
+    for batch in (days[:3], days[1:], days):
+        snapshot_rows(spark, batch).coalesce(1).write.mode("append").parquet(source)
+        S.snapshot_ingest(spark, source, sink, log)
+    want = [(30, None, None), (31, "a", None), (31, None, "a")]
+
+    def found():
+        return sorted(((r["snapshot_date"].day, r["age_range"], r["gender"]) for r in S.read_ingested(spark, sink).collect()), key=str)
+
+    assert found() == want
+    assert not glob.glob(f"{log}/state/**/*.*", recursive=True)
+    # As if the job had stopped after writing its second and third batch: both run again.
+    for file in glob.glob(f"{log}/commits/[12]") + glob.glob(f"{log}/commits/.[12].crc"):
+        os.remove(file)
+    S.snapshot_ingest(spark, source, sink, log)
+    assert found() == want
+
+
 def test_daily_counts_survive_restart(spark, sf001, scratch):
     snaps = spark.read.parquet(f"{sf001}/user_snapshots.parquet")
     src = f"{scratch}/src"
