@@ -1,6 +1,7 @@
 """Partitioned loading: successful loads only, quarantine reasons, re-delivery replaces its own rows."""
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,15 @@ def test_changed_status_moves_a_load(spark, scratch):
     assert [r["user_id"] for r in L.read_quarantine(spark, scratch).collect()] == [1]
 
 
+def test_loads_of_a_day_share_files(spark, scratch):
+    rows = snapshot_rows(spark, [user_day(i, "2020-10-31", 1, load_id=i) for i in range(100)])
+    L.load_batches(rows, _loads(spark), scratch)
+    assert len(glob.glob(f"{scratch}/region=SG/**/*.parquet", recursive=True)) < 10
+    L.load_batches(rows.where("load_id = 3").withColumn("label_fashion", F.lit(0)), _loads(spark), scratch)
+    assert sorted((r["load_id"], r["label_fashion"]) for r in L.read_loaded(spark, scratch).collect()) == [(1, 1), (3, 0)]
+    assert L.read_quarantine(spark, scratch).count() == 98
+
+
 def test_missing_required_column_fails(spark, scratch):
     rows = snapshot_rows(spark, [user_day(1, "2020-10-31", 1)]).drop("load_id")
     with pytest.raises(ValueError):
