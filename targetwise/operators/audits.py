@@ -2,6 +2,7 @@
 
 Every report reduces rows with hash aggregations that combine map-side before
 the shuffle, so a hot user, load or partition costs no more than a cold one.
+Whole rows are compared by their digests, which keeps those aggregations small.
 Expected-day grids are built from the (small) load table and a day list, never
 by pairing row sets.
 """
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from targetwise.defaults import WINDOW_DAYS
+from targetwise.functions.digests import row_digest
 from targetwise.functions.ratios import share
 from targetwise.sources.scans import window_days
 
@@ -109,7 +111,8 @@ def stale_runs(scored: DataFrame, snapshots: DataFrame, loads: DataFrame, n_days
 
 def duplicate_rows_report(snapshots: DataFrame) -> DataFrame:
     """Per region and day: rows, distinct rows over all columns, and exact repeats."""
-    distinct_rows = snapshots.groupBy(*snapshots.columns).agg(F.count(F.lit(1)).alias("cnt"))
+    rows = snapshots.select("region", "snapshot_date", *row_digest(snapshots, snapshots.columns))
+    distinct_rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("cnt"))
     return distinct_rows.groupBy("region", "snapshot_date").agg(
         F.sum("cnt").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_distinct"),
     ).withColumn("n_repeated", F.col("n_rows") - F.col("n_distinct"))

@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from targetwise.jobs import scores, snapshots as jobs
+from targetwise.operators import audits
+from tests.builders import snapshot_rows, user_day
 
 
 def test_active_users_within_five_percent(spark, sf001):
@@ -38,3 +40,22 @@ def test_coverage_flags(spark, sf001):
     cov = jobs.window_coverage(spark, sf001, anchor="2020-10-31", n_days=10)
     assert cov.where(F.col("present") != (F.col("n_rows") > 0)).count() == 0
     assert cov.select("region").distinct().count() * 10 == cov.count()
+
+
+def _days(spark):
+    return snapshot_rows(spark, [
+        user_day(1, "2020-10-31", 1, "a", None, spend_30d=0.0), user_day(1, "2020-10-31", 1, "a", None, spend_30d=-0.0),
+        user_day(1, "2020-10-31", 1, None, "a", spend_30d=0.0), user_day(2, "2020-10-31", 1, "a"),
+        user_day(2, "2020-10-31", 1, "a", load_id=2), user_day(2, "2020-10-30", 1, "a")])
+
+
+def _grouped(df):
+    """The grouping keys of a report's plan."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "HashAggregate" in line or "SortAggregate" in line]
+
+
+def test_repeated_rows_are_found_by_digest(spark):
+    found = audits.duplicate_rows_report(_days(spark))
+    assert sorted((r["snapshot_date"].day, r["n_rows"], r["n_distinct"], r["n_repeated"]) for r in found.collect()) == [(30, 1, 1, 0), (31, 5, 4, 1)]
+    assert not any("acquisition_channel" in line for line in _grouped(found))
