@@ -157,7 +157,8 @@ def heaviest_users(window_rows: DataFrame, k: int) -> DataFrame:
 def multi_row_user_days(snapshots: DataFrame, ignore=("load_id",)) -> DataFrame:
     """User-days whose rows (all columns but ``ignore``) take two or more distinct values."""
     cols = [c for c in snapshots.columns if c not in ignore]
-    distinct_rows = snapshots.groupBy(*cols).agg(F.count(F.lit(1)).alias("cnt"))
+    rows = snapshots.select("user_id", "snapshot_date", "region", *row_digest(snapshots, cols))
+    distinct_rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("cnt"))
     per_day = distinct_rows.groupBy("user_id", "snapshot_date").agg(
         F.sum("cnt").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_distinct"),
         F.countDistinct("region").cast("bigint").alias("n_regions"))

@@ -59,3 +59,9 @@ def test_repeated_rows_are_found_by_digest(spark):
     found = audits.duplicate_rows_report(_days(spark))
     assert sorted((r["snapshot_date"].day, r["n_rows"], r["n_distinct"], r["n_repeated"]) for r in found.collect()) == [(30, 1, 1, 0), (31, 5, 4, 1)]
     assert not any("acquisition_channel" in line for line in _grouped(found))
+
+
+def test_user_days_of_several_rows_are_found_by_digest(spark):
+    found = audits.multi_row_user_days(_days(spark))
+    assert [(r["user_id"], r["snapshot_date"].day, r["n_rows"], r["n_distinct"], r["n_regions"]) for r in found.collect()] == [(1, 31, 3, 2, 1)]
+    assert not any("acquisition_channel" in line for line in _grouped(found))
