@@ -91,6 +91,11 @@ class _Ids:
             return self.first[first] + b"".join(map(self.later.__getitem__, rest))
 
 
+def _ids(vocabulary: str) -> _Ids:
+    """The encoder of a tokenizer file's content; a process keeps one."""
+    return kept(_Ids, vocabulary)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` of ``docs(doc_id, text)``.
 
@@ -105,7 +110,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
 
     @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
     def of(texts: pa.Array) -> pa.Array:
-        encode, found = kept(_Ids, vocabulary), []
+        encode, found = _ids(vocabulary), []
         for text in texts:
             ids = encode(text.as_py() or "") + end
             n = len(ids) // 4
