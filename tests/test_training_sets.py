@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from targetwise.jobs import training_sets as jobs
+from targetwise.operators.examples import collapse_examples, distinct_examples, example_rows
 from targetwise.plans import training_sets as ts
 from targetwise.sources.tables import snapshots
 from tests.builders import snapshot_rows, user_day
@@ -37,6 +38,28 @@ def test_dedup_keeps_changed_labels_and_latest_day(spark):
     }
 
 
+def test_examples_equal_rows_collapsed_per_category(spark):
+    """Labels of every kind, profiles and days in all mixtures."""
+    labels = (0, 1, None, 2, -1)
+    rows = snapshot_rows(spark, [
+        user_day(i % 4, f"2020-10-{22 + i % 10}", labels[i % 5], (None, "unknown", "a")[i % 3], "F", label_beauty=labels[i // 7 % 5],
+                 region="SG" if i % 2 else "MY", spend_30d=(0.0, -0.0, None)[i // 3 % 3]) for i in range(400)])
+    cats, features = ["beauty", "fashion"], ("age_range", "gender", "spend_30d")
+    plain = example_rows(rows, cats, features, extra=["region"])
+    columns = ["region", "category", "user_id", "label", *features]
+    want = collapse_examples(plain, columns)
+    got = distinct_examples(rows, cats, features, ["region"]).select(want.columns)
+    assert canon(got) == canon(want)
+    assert canon(distinct_examples(rows, cats, features, ["region"], count_rows=False).select(*columns, "day")) == canon(want.drop("n_rows"))
+
+
+def test_rows_are_shuffled_before_they_are_read_per_category(spark, sf001):
+    anchors = ["2020-10-24", "2020-10-31"]
+    plan = ts.anchored_examples(snapshots(spark, sf001), anchors)._jdf.queryExecution().executedPlan().toString()
+    # The plan lists the last step first.
+    assert plan.count("Exchange") == 1 and plan.index("Generate inline") < plan.index("Exchange")
+
+
 def test_invalid_labels_only_reach_test(spark):
     rows = snapshot_rows(spark, [user_day(i, "2020-10-31", lab, "25-34", "F")
                                  for i, lab in enumerate([None, 2, -1] * 200 + [0, 1] * 50)])
