@@ -26,10 +26,10 @@ def _draw_key(anchor):
     return [F.lit(as_date(anchor).isoformat()), *KEY]
 
 
-def _examples(spark, data_dir, anchor, n_days, categories, regions=None):
+def _examples(spark, data_dir, anchor, n_days, categories, count_rows=False):
     snaps = snapshots(spark, data_dir)
     cats = resolve_categories(snaps, categories)
-    ex = ts.anchored_examples(snaps, [anchor], n_days, cats, regions).drop("anchor_day")
+    ex = ts.anchored_examples(snaps, [anchor], n_days, cats, count_rows=count_rows).drop("anchor_day")
     return snaps, cats, ex
 
 
@@ -42,7 +42,7 @@ def _per_category(spark, found: DataFrame, cats) -> DataFrame:
 def window_dedup(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, n_days: int = WINDOW_DAYS,
                  categories=None) -> DataFrame:
     """Distinct examples of the window per category, with latest day and row count."""
-    _, _, ex = _examples(spark, data_dir, anchor, n_days, categories)
+    _, _, ex = _examples(spark, data_dir, anchor, n_days, categories, count_rows=True)
     return ex.select(*KEY, "day", F.col("n_rows").cast("bigint"))
 
 
@@ -221,7 +221,7 @@ def window_label_drift(spark: SparkSession, data_dir: str, anchor=ANCHOR_DAY, n_
     cats = resolve_categories(snaps, categories)
     a = as_date(anchor)
     prev = a - dt.timedelta(days=n_days)
-    ex = ts.anchored_examples(snaps, [prev, a], n_days, cats)
+    ex = ts.anchored_examples(snaps, [prev, a], n_days, cats, count_rows=False)
     rates = ex.where(F.col("label").isin(0, 1)).groupBy("anchor_day", "category").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("label") == 1, 1)).alias("p"))
     grid = literal_table(spark, [(c,) for c in cats], "category string")
