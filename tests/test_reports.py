@@ -59,6 +59,14 @@ def test_response_forecast(spark):
     assert out.keys() == want.keys() and all(out[k] == pytest.approx(want[k]) for k in want)
 
 
+def test_response_forecast_computes_the_fractions_once(spark):
+    scored = spark.createDataFrame([("x", 1, 0.5), ("x", 2, 0.2)], "category string, user_id long, score double")
+    fractions = spark.range(1).select(F.lit("x").alias("category"), F.lit(0.25).alias("fraction"))
+    forecast = campaigns.response_forecast(scored, fractions)
+    # The running sums are kept, so what is left to run no longer holds the fractions' own source.
+    assert forecast.count() == 2 and "Range (" not in forecast._jdf.queryExecution().executedPlan().toString()
+
+
 def test_settings_backtest(spark):
     days = [f"2020-10-{d}" for d in range(21, 31)]
     past = [user_day(100 * i + j, day, int(j % 4 == 0), "young" if j % 4 == 0 else "old", "F") for i, day in enumerate(days) for j in range(60)]
