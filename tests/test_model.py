@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from targetwise.jobs import models as jobs
@@ -30,6 +31,19 @@ def test_collapsed_fit_equals_plain_fit(spark, fashion_sets):
     assert (a["score"] - b["score"]).abs().max() < 1e-12
 
 
+def test_the_trainer_gets_finished_vectors(fashion_sets, monkeypatch):
+    plans, fit = [], GBTClassifier.fit
+
+    def watched(self, rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return fit(self, rows, *args)
+
+    monkeypatch.setattr(GBTClassifier, "fit", watched)
+    M.gbt_train(fashion_sets.where(F.col("split") == "train"), params=SMALL)
+    assert len(plans) == 1 and "Scan ExistingRDD" in plans[0]
+    assert "InMemory" not in plans[0] and "Aggregate" not in plans[0]
+
+
 def test_feature_indexes(spark, fashion_sets):
     out = M.feature_assembly(fashion_sets)
     train = out.where(F.col("split") == "train")
