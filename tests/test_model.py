@@ -264,3 +264,20 @@ def test_a_stopped_run_keeps_what_it_has_finished(spark, scratch, monkeypatch):
     before = tr.read_summary(spark, layout).collect()
     after = tr.resume_training_run(spark, rows, cats, "2020-10-31", layout, params=SMALL).collect()
     assert len(after) == 6 and {tuple(r) for r in before} < {tuple(r) for r in after}
+
+
+def test_evaluation_reads_the_sets_once(spark, sf001, scratch):
+    """The sets pass a counter that is called for every row that is read."""
+    jobs.category_model_fit_and_save(spark, sf001, categories=["beauty", "fashion"], params=SMALL, model_root=scratch)
+    sets = ts.pooled_training_sets(snapshots(spark, sf001), "2020-10-31", categories=["beauty", "fashion"]).sets
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    fits = spark.createDataFrame([(c, tr.RunLayout(scratch).model_path(c, "2020-10-31"), "ok") for c in ("beauty", "fashion")],
+                                 "category string, model_path string, status string")
+    areas = tr.evaluate(spark, sets.mapInArrow(counted, sets.schema), fits).collect()
+    assert len(areas) == 6 and read.value == sets.count()
