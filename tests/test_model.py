@@ -281,3 +281,15 @@ def test_evaluation_reads_the_sets_once(spark, sf001, scratch):
                                  "category string, model_path string, status string")
     areas = tr.evaluate(spark, sets.mapInArrow(counted, sets.schema), fits).collect()
     assert len(areas) == 6 and read.value == sets.count()
+
+
+@pytest.mark.parametrize("job", [jobs.target_audience_top_k])
+def test_no_sets_are_written_for_models_that_are_kept(spark, sf001, monkeypatch, job):
+    run = dict(categories=["beauty", "fashion"], params=SMALL)
+    first = job(spark, sf001, **run).collect()
+
+    def write(*_):
+        raise AssertionError("sets were written")
+
+    monkeypatch.setattr(tr, "write_sets", write)
+    assert first and sorted(job(spark, sf001, **run).collect()) == sorted(first)
