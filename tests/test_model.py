@@ -283,7 +283,7 @@ def test_evaluation_reads_the_sets_once(spark, sf001, scratch):
     assert len(areas) == 6 and read.value == sets.count()
 
 
-@pytest.mark.parametrize("job", [jobs.target_audience_top_k])
+@pytest.mark.parametrize("job", [jobs.target_audience_top_k, jobs.feature_importance_report, jobs.split_evaluation])
 def test_no_sets_are_written_for_models_that_are_kept(spark, sf001, monkeypatch, job):
     run = dict(categories=["beauty", "fashion"], params=SMALL)
     first = job(spark, sf001, **run).collect()
